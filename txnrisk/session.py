@@ -60,14 +60,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def local_session(app: str = "txnrisk", cores: int = 8) -> SparkSession:
     """A local session for tests and the command line."""
-    return configure(
+    spark = configure(
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.session.timeZone", UTC)
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
