@@ -20,6 +20,7 @@ MODULES = [
     "txnrisk.jobs.profiling",
     "txnrisk.jobs.sampling",
     "txnrisk.jobs.messages",
+    "txnrisk.jobs.io",
 ]
 
 
