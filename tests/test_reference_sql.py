@@ -21,6 +21,7 @@ MODULES = [
     "txnrisk.jobs.sampling",
     "txnrisk.jobs.messages",
     "txnrisk.jobs.io",
+    "txnrisk.jobs.streams",
 ]
 
 

@@ -53,7 +53,7 @@ SEED = 42
 MODEL_TYPES = ("lr", "decision_tree", "random_forest", "gbt")
 
 
-def model_input(engineered: DataFrame) -> DataFrame:
+def model_input(engineered: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Engineered rows with numeric features as double and normalised category and gender.
 
     The hour enters twice: as the clock hour and as the night flag (22:00 to
@@ -67,6 +67,7 @@ def model_input(engineered: DataFrame) -> DataFrame:
     return engineered.select(
         "txn_id",
         "cc_num",
+        *keep,
         *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES],
         normalized_category("merchant_category").alias("merchant_category"),
         normalized_gender("gender").alias("gender"),

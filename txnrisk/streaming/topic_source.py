@@ -1,0 +1,116 @@
+"""A streaming source over a stored topic table, with Kafka-style offsets.
+
+The table has the columns of Spark's Kafka source (key, value, topic,
+partition, offset, timestamp). The source reads it in offset order, at most
+``maxOffsetsPerTrigger`` messages per micro-batch, and resumes from the
+checkpointed offsets after a restart, so the same streaming code runs
+against a replayed topic table here and against ``format("kafka")`` in
+production. Reads happen on executors, one task per topic partition range,
+each a filtered Parquet read.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+
+SCHEMA = "key string, value string, topic string, partition int, offset bigint, timestamp timestamp"
+FORMAT = "topic_table"
+
+
+@dataclass
+class OffsetRange(InputPartition):
+    path: str
+    partition: int
+    start: int
+    end: int
+
+
+def _end_offsets(path: str) -> dict[str, int]:
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    t = pq.read_table(path, columns=["partition", "offset"])
+    if t.num_rows == 0:
+        return {}
+    grouped = t.group_by("partition").aggregate([("offset", "max")])
+    parts = grouped.column("partition").to_pylist()
+    ends = pc.add(grouped.column("offset_max"), 1).to_pylist()
+    return {str(p): int(e) for p, e in zip(parts, ends)}
+
+
+class TopicStreamReader(DataSourceStreamReader):
+    def __init__(self, path: str, max_per_trigger: int):
+        self.path = path
+        self.max_per_trigger = max_per_trigger
+        self._ends = _end_offsets(path)
+        self._pos = self.initialOffset()
+
+    def initialOffset(self) -> dict:
+        return {p: 0 for p in sorted(self._ends)}
+
+    def latestOffset(self) -> dict:
+        if all(self._pos.get(p, 0) >= e for p, e in self._ends.items()):
+            self._ends = _end_offsets(self.path)
+        budget = self.max_per_trigger
+        out = {}
+        for p in sorted(self._ends, key=int):
+            pos = self._pos.get(p, 0)
+            take = max(0, min(self._ends[p] - pos, budget))
+            out[p] = pos + take
+            budget -= take
+        return out
+
+    def partitions(self, start: dict, end: dict):
+        # Also how Spark reports the checkpointed position after a restart.
+        self._pos = dict(end)
+        return [
+            OffsetRange(self.path, int(p), int(start.get(p, 0)), int(e))
+            for p, e in end.items()
+            if int(e) > int(start.get(p, 0))
+        ]
+
+    def read(self, partition: OffsetRange):
+        import pyarrow.parquet as pq
+
+        t = pq.read_table(
+            partition.path,
+            filters=[("partition", "=", partition.partition), ("offset", ">=", partition.start),
+                     ("offset", "<", partition.end)],
+        ).sort_by("offset")
+        cols = [t.column(c).to_pylist() for c in ("key", "value", "topic", "partition", "offset", "timestamp")]
+        yield from zip(*cols)
+
+    def commit(self, end: dict) -> None:
+        pass
+
+
+class TopicTableSource(DataSource):
+    """``spark.readStream.format("topic_table").option("path", ...)``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return FORMAT
+
+    def schema(self) -> str:
+        return SCHEMA
+
+    def streamReader(self, schema):
+        return TopicStreamReader(self.options["path"], int(self.options.get("maxOffsetsPerTrigger", "1000")))
+
+
+def register(spark: SparkSession) -> None:
+    spark.dataSource.register(TopicTableSource)
+
+
+def read_topic(spark: SparkSession, path: str, max_per_trigger: int = 50) -> DataFrame:
+    """A streaming frame over a stored topic table, in offset order, bounded per batch."""
+    register(spark)
+    return (
+        spark.readStream.format(FORMAT)
+        .option("path", path)
+        .option("maxOffsetsPerTrigger", str(max_per_trigger))
+        .load()
+    )
