@@ -245,3 +245,52 @@ def random_search(spark: SparkSession, data_dir: str, n_iter: int = 5, seed: int
     df = spark.createDataFrame(results, "setting int, params string, mean_f1 double")
     w = Window.orderBy(F.desc("mean_f1"), "setting")
     return df.withColumn("rank", F.row_number().over(w).cast("int")).withColumn("is_best", F.col("rank") == 1)
+
+
+def _filled_train(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Train, validation and test rows with numeric features filled from training medians."""
+    from txnrisk.plans.stages import FillImputer
+
+    rows = training_table(spark, data_dir)
+    train = rows.where(F.col("split") == "train")
+    fill = FillImputer(inputCols=MD.NUMERIC_FEATURES, strategy="median_approx").fit(train)
+    return (fill.transform(train), fill.transform(rows.where(F.col("split") == "validation")),
+            fill.transform(rows.where(F.col("split") == "test")))
+
+
+def oversample_smotenc(spark: SparkSession, data_dir: str, ratio: float = 0.1, seed: int = MD.SEED) -> DataFrame:
+    """Training rows plus SMOTE-NC positives until positives are a tenth of negatives."""
+    from txnrisk.operators.smote import smote_nc
+
+    train, _, _ = _filled_train(spark, data_dir)
+    train = train.select("txn_id", *MD.NUMERIC_FEATURES, "merchant_category", "gender", "label")
+    out = smote_nc(train, MD.NUMERIC_FEATURES, ["merchant_category", "gender"], "label", "txn_id", ratio, 5, seed)
+    return out.select("txn_id", "synthetic", "label", *MD.NUMERIC_FEATURES, "merchant_category", "gender")
+
+
+def compare_imbalance(spark: SparkSession, data_dir: str, seed: int = MD.SEED) -> DataFrame:
+    """Class weighting vs SMOTE-NC vs SMOTE-NC with a validation-tuned threshold, on one test set."""
+    from txnrisk.operators.smote import smote_nc
+
+    train, val, test = _filled_train(spark, data_dir)
+    cols = ["txn_id", *MD.NUMERIC_FEATURES, "merchant_category", "gender", "label"]
+    weighted = MD.fit(with_class_weight(train.select(*cols), "label", "weight"), "gbt", "weight")
+    smoted = smote_nc(train.select(*cols), MD.NUMERIC_FEATURES, ["merchant_category", "gender"], "label",
+                      "txn_id", 0.1, 5, seed).drop("synthetic").withColumn("txn_id", F.coalesce("txn_id", F.lit(-1)))
+    oversampled = MD.fit(smoted, "gbt")
+    sweep = M.f1_sweep(MD.fraud_probability(oversampled, val).withColumn("_g", F.lit(1)), ["_g"], 100,
+                       "probability", "label")
+    tuned = float(sweep.where("is_best").first()["threshold"])
+    parts = []
+    for name, model, t in (("class_weight", weighted, 0.5), ("smote_nc", oversampled, 0.5),
+                           ("smote_nc_tuned", oversampled, tuned)):
+        scored = MD.fraud_probability(model, test).withColumn("_g", F.lit(1))
+        m = M.binary_metrics(scored, ["_g"], t, "probability", "label")
+        auc = M.roc_auc(M.score_table(scored, ["_g"], "probability", "label"), ["_g"])
+        parts.append(m.join(auc, "_g").select(
+            F.lit(name).alias("approach"), F.lit(t).alias("threshold"), "tp", "fp", "fn", "tn",
+            "precision", "recall", "f1", "roc_auc"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -340,3 +340,31 @@ SELECT r.txn_id, CASE WHEN s = 0 THEN CASE WHEN x IS NOT NULL THEN 0.0 END ELSE
   CAST(coalesce(v.i, (SELECT count(*) FROM v)) AS INTEGER) AS category_index
 FROM r CROSS JOIN st LEFT JOIN v USING (cat)
 """
+
+
+ASSEMBLED = ["amount", "city_pop", "lat", "long", "merch_lat", "merch_long", "unix_time"]
+
+
+def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven numeric features as one vector per labelled transaction; incomplete rows skipped."""
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    rows = _base(spark, data_dir).where(F.col("is_fraud").isNotNull()).select(
+        "txn_id", *[F.col(c).cast("double").alias(c) for c in ASSEMBLED if c != "amount"],
+        C.nan_to_null("amt").alias("amount"), F.col("is_fraud").alias("label"),
+    )
+    vec = VectorAssembler(inputCols=ASSEMBLED, outputCol="v", handleInvalid="skip").transform(rows)
+    return vec.select("txn_id", vector_to_array("v").alias("features"), "label")
+
+
+ASSEMBLE_FEATURES_SQL = f"""
+WITH {S.BASE}
+SELECT txn_id, [{S.nan_null('amt')}, CAST(city_pop AS DOUBLE), lat, long, merch_lat, merch_long,
+  CAST(unix_time AS DOUBLE)] AS features, is_fraud AS label
+FROM base
+WHERE is_fraud IS NOT NULL AND amt IS NOT NULL AND NOT isnan(amt) AND city_pop IS NOT NULL
+  AND lat IS NOT NULL AND NOT isnan(lat) AND long IS NOT NULL AND NOT isnan(long)
+  AND merch_lat IS NOT NULL AND NOT isnan(merch_lat) AND merch_long IS NOT NULL AND NOT isnan(merch_long)
+  AND unix_time IS NOT NULL
+"""
