@@ -177,11 +177,11 @@ def _f1_evaluator() -> MulticlassClassificationEvaluator:
     )
 
 
-def _search(train: DataFrame, est, grid: list, fold_col: str, parallelism: int = 4):
+def _search(train: DataFrame, est, grid: list, fold_col: str, num_folds: int, parallelism: int = 4):
+    """Cross-validate every setting on the given fold column (folds 0 .. num_folds - 1)."""
     pipeline = Pipeline(stages=MD.preparation_stages() + [est])
-    grid = [{**g} for g in grid]
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=_f1_evaluator(),
-                        foldCol=fold_col, parallelism=parallelism, seed=MD.SEED)
+                        foldCol=fold_col, numFolds=num_folds, parallelism=parallelism, seed=MD.SEED)
     return cv.fit(train)
 
 
@@ -201,50 +201,43 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     est = MD.classifier("decision_tree")
     grid = (ParamGridBuilder().addGrid(est.maxDepth, [6, 12]).addGrid(est.impurity, ["gini", "entropy"])
             .addGrid(est.minInstancesPerNode, [1, 10]).build())
-    cv_model = _search(train.withColumn("fold", F.col("fold").cast("int")), est, grid, "fold")
+    cv_model = _search(train.withColumn("fold", F.col("fold").cast("int")), est, grid, "fold", 6)
     path = f"{work_dir(spark, 'grid-search')}/best"
     MD.save(spark, cv_model.bestModel, path)
     return _grid_rows(spark, est, grid, cv_model)
 
 
 def random_search(spark: SparkSession, data_dir: str, n_iter: int = 5, seed: int = MD.SEED) -> DataFrame:
-    """Five of 243 boosted-tree settings by 3-fold F1 on undersampled training rows; best refitted."""
+    """Five of 243 boosted-tree settings by 3-fold F1 on undersampled training rows; best refitted.
+
+    The positive-class weight is one of three weight columns, chosen per
+    setting through ``weightCol``, so all settings and folds are fitted by a
+    single parallel cross-validation.
+    """
     from txnrisk.operators.sampling import undersample
 
     train, _ = _train_test(spark, data_dir)
     train = undersample(train, "label", 20, "txn_id", seed).withColumn("fold3", (F.col("fold") % 3).cast("int"))
-    train = train.withColumn("w", F.lit(1.0))
-    est = MD.classifier("gbt", "w")
+    weights = {5.0: "w5", 10.0: "w10", 20.0: "w20"}
+    train = train.withColumns(
+        {name: F.when(F.col("label") == 1, F.lit(w)).otherwise(F.lit(1.0)) for w, name in weights.items()}
+    )
+    est = MD.classifier("gbt", "w5")
     # Depth, step size, minimum rows per node, minimum gain and positive-class
     # weight: 3 values each, the 243-setting space of the training job.
-    space = {
-        est.maxDepth: [4, 6, 8],
-        est.stepSize: [0.05, 0.1, 0.2],
-        est.minInstancesPerNode: [1, 5, 10],
-        est.minInfoGain: [0.0, 0.1, 0.2],
-        "pos_weight": [5.0, 10.0, 20.0],
-    }
-    keys = list(space)
-    combos = list(itertools.product(*[space[k] for k in keys]))
+    space = [
+        (est.maxDepth, [4, 6, 8]),
+        (est.stepSize, [0.05, 0.1, 0.2]),
+        (est.minInstancesPerNode, [1, 5, 10]),
+        (est.minInfoGain, [0.0, 0.1, 0.2]),
+        (est.weightCol, list(weights.values())),
+    ]
+    combos = list(itertools.product(*[values for _, values in space]))
     picked = random.Random(seed).sample(combos, n_iter)
-    results = []
-    root = work_dir(spark, "random-search")
-    best = None
-    for i, combo in enumerate(picked):
-        params = {k.name: v for k, v in zip(keys[:-1], combo[:-1])}
-        weighted = train.withColumn("w", F.when(F.col("label") == 1, F.lit(combo[-1])).otherwise(F.lit(1.0)))
-        grid = [{getattr(est, name): v for name, v in params.items()}]
-        cv_model = _search(weighted, est, grid, "fold3", parallelism=3)
-        score = float(cv_model.avgMetrics[0])
-        results.append((i, ", ".join(f"{k}={v}" for k, v in params.items()) + f", pos_weight={combo[-1]}", score))
-        if best is None or score > best[0]:
-            best = (score, params, combo[-1], weighted)
-    score, params, pos_weight, weighted = best
-    refit = MD.fit(weighted, "gbt", "w", **params)
-    MD.save(spark, refit, f"{root}/best", params={**params, "pos_weight": pos_weight})
-    df = spark.createDataFrame(results, "setting int, params string, mean_f1 double")
-    w = Window.orderBy(F.desc("mean_f1"), "setting")
-    return df.withColumn("rank", F.row_number().over(w).cast("int")).withColumn("is_best", F.col("rank") == 1)
+    grid = [{param: v for (param, _), v in zip(space, combo)} for combo in picked]
+    cv_model = _search(train, est, grid, "fold3", 3, parallelism=n_iter)
+    MD.save(spark, cv_model.bestModel, f"{work_dir(spark, 'random-search')}/best")
+    return _grid_rows(spark, est, grid, cv_model)
 
 
 def _filled_train(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
