@@ -86,8 +86,13 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, target_precision: flo
 
 def score_table(spark: SparkSession, base: DataFrame, model_path: str) -> DataFrame:
     """Score base rows with a saved model and its policy: probability and decision per row."""
+    return score_engineered(spark, engineer_features(base), model_path)
+
+
+def score_engineered(spark: SparkSession, engineered: DataFrame, model_path: str) -> DataFrame:
+    """Score engineered rows with a saved model and its policy."""
     model, policy = MD.load(spark, model_path)
-    rows = MD.model_input(engineer_features(base))
+    rows = MD.model_input(engineered)
     scored = MD.fraud_probability(model, rows)
     cols = D.decision_columns(F.col("probability"), float(policy["decision_threshold"]),
                               float(policy["review_threshold"]))
@@ -97,11 +102,12 @@ def score_table(spark: SparkSession, base: DataFrame, model_path: str) -> DataFr
 def score_table_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a model with the default policy, then score every base transaction from storage."""
     configure(spark)
-    base = base_txns(spark, data_dir)
-    rows = MD.model_input(engineer_features(base)).where(F.col("label").isNotNull())
+    # Training and scoring read the same engineered rows; compute the history windows once.
+    eng = engineer_features(base_txns(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = MD.model_input(eng).where(F.col("label").isNotNull())
     splits = split_labels(txn_scores(spark, data_dir)).select("txn_id", "split")
     train = rows.join(splits, "txn_id").where(F.col("split") == "train")
     model = MD.fit(with_class_weight(train, "label", "weight"), "lr", "weight")
     path = f"{work_dir(spark, 'scoring')}/lr"
     MD.save(spark, model, path, 0.5, 0.2)
-    return score_table(spark, base, path)
+    return score_engineered(spark, eng, path)
