@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions import columns as C
 from txnrisk.jobs import sql as S
 from txnrisk.operators import clean as O
-from txnrisk.session import configure
+from txnrisk.session import configure, work_dir
 from txnrisk.sources.tables import base_txns, card_txns, read_table
 
 # Fill values of the message scorer, reused as the constant fill.
@@ -43,25 +43,20 @@ SELECT txn_id, {S.parse_ts('trans_date_trans_time')} AS trans_ts, {S.parse_date(
 FROM card_txns
 """
 
-# Observations of the latest run of each job, by name; their ``get`` returns
-# the reported figures once the job's result has been computed.
-OBSERVATIONS: dict[str, Observation] = {}
-
-
 def drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-row duplicates removed; ``copies`` per kept row.
 
-    The number of removed rows is published through a Spark ``Observation``
-    (``removed``) once the result is computed, without a second pass.
+    The de-duplicated rows are written once under the work folder and a
+    one-row report (rows kept, rows removed) is written beside them.
     """
     raw = _raw(spark, data_dir)
-    copies = O.count_copies(raw)
-    obs = Observation("drop_duplicates")
-    out = copies.observe(
-        obs, F.sum(F.col("copies") - 1).alias("removed"), F.count(F.lit(1)).alias("kept")
-    )
-    OBSERVATIONS["drop_duplicates"] = obs
-    return out.select("txn_id", "trans_num", "copies")
+    root = work_dir(spark, "dedup")
+    O.count_copies(raw).write.mode("overwrite").parquet(f"{root}/rows")
+    kept = spark.read.parquet(f"{root}/rows")
+    kept.agg(F.count(F.lit(1)).alias("kept"), F.sum(F.col("copies") - 1).alias("removed")).write.mode(
+        "overwrite"
+    ).parquet(f"{root}/report")
+    return kept.select("txn_id", "trans_num", "copies")
 
 
 DROP_DUPLICATES_SQL = """

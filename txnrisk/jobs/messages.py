@@ -7,7 +7,7 @@ is the outbound topic it writes. The streaming forms of these jobs live in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions import columns as C
@@ -17,9 +17,6 @@ from txnrisk.session import configure, work_dir
 from txnrisk.sources import messages as MS
 from txnrisk.sources.tables import base_txns, read_table
 
-OBSERVATIONS: dict[str, Observation] = {}
-
-
 def _topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     configure(spark)
     return read_table(spark, data_dir, name)
@@ -28,11 +25,15 @@ def _topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every inbound message decoded; malformed ones also go to a reject table.
 
-    Processed and failed counts are published through an ``Observation``.
+    Processed and failed counts are written beside the reject table.
     """
     decoded = MS.decode_payloads(_topic(spark, data_dir, "txn_messages"))
+    root = work_dir(spark, "decode")
     rejects = decoded.where(~F.col("accepted")).select("partition", "offset", "timestamp", "value")
-    rejects.write.mode("overwrite").parquet(f"{work_dir(spark, 'rejects')}/txn_messages_rejected")
+    rejects.write.mode("overwrite").parquet(f"{root}/txn_messages_rejected")
+    decoded.agg(F.count(F.lit(1)).alias("processed"), F.count_if(~F.col("accepted")).alias("failed")).write.mode(
+        "overwrite"
+    ).parquet(f"{root}/counts")
     p = F.col("payload")
     out = decoded.select(
         "partition", "offset", "accepted", "wrapped",
@@ -43,9 +44,7 @@ def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
         MS.field(p, "category").alias("category"),
         MS.field(p, "trans_date_trans_time").alias("trans_date_trans_time"),
     )
-    obs = Observation("decode_events")
-    OBSERVATIONS["decode_events"] = obs
-    return out.observe(obs, F.count(F.lit(1)).alias("processed"), F.count_if(~F.col("accepted")).alias("failed"))
+    return out
 
 
 _PAYLOAD = """d AS (SELECT *, TRY_CAST(value AS JSON) AS j0 FROM txn_messages),
