@@ -284,3 +284,39 @@ SELECT b.cc_num, DATE '1970-01-01' + CAST(floor(b.unix_time / 86400) AS INTEGER)
 FROM base b JOIN top USING (cc_num) JOIN hist h USING (txn_id)
 GROUP BY 1, 2
 """
+
+
+# Velocity bands for sizing velocity rules: [lower, upper) rows in the past 24 hours.
+VELOCITY_BANDS = [("0", 0, 1), ("1", 1, 2), ("2-3", 2, 4), ("4-7", 4, 8), ("8-15", 8, 16), ("16+", 16, None)]
+
+
+def fraud_by_velocity_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rate and spend per 24-hour velocity band, to size velocity rules.
+
+    One row per band (null band: no transaction time): transactions, labelled,
+    frauds, fraud_rate over labelled rows and mean_amount (NaN ignored).
+    """
+    from txnrisk.operators.binning import bin_expr
+
+    base = _base(spark, data_dir)
+    hist = card_history(base).select("txn_id", "velocity")
+    rows = base.select("txn_id", "is_fraud", C.nan_to_null("amt").alias("amount")).join(hist, "txn_id", "left")
+    return rows.groupBy(bin_expr("velocity", VELOCITY_BANDS).alias("velocity_band")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count("is_fraud").alias("labelled"),
+        F.count_if(F.col("is_fraud") == 1).alias("frauds"),
+        F.avg("is_fraud").alias("fraud_rate"),
+        F.avg("amount").alias("mean_amount"),
+    )
+
+
+FRAUD_BY_VELOCITY_BAND_SQL = f"""
+WITH {S.BASE}, {S.HISTORY}
+SELECT CASE WHEN h.velocity < 1 THEN '0' WHEN h.velocity < 2 THEN '1' WHEN h.velocity < 4 THEN '2-3'
+            WHEN h.velocity < 8 THEN '4-7' WHEN h.velocity < 16 THEN '8-15' WHEN h.velocity IS NOT NULL THEN '16+' END
+         AS velocity_band,
+  count(*) AS transactions, count(b.is_fraud) AS labelled, count(*) FILTER (WHERE b.is_fraud = 1) AS frauds,
+  avg(b.is_fraud) AS fraud_rate, avg({S.nan_null('b.amt')}) AS mean_amount
+FROM base b LEFT JOIN hist h USING (txn_id)
+GROUP BY 1
+"""

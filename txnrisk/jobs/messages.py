@@ -240,3 +240,29 @@ def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{work_dir(spark, 'topic')}/card-transactions"
     msgs.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("key", "value")
+
+
+def decision_latency_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour of processing time: decisions, flagged share and scoring latency of the outbound topic.
+
+    Prediction records once per event (lowest partition, offset); hour is
+    ``processed_at`` truncated to the hour, UTC. Latency quantiles are
+    approximate (rank error under 1 %).
+    """
+    preds = _predictions(spark, data_dir)
+    decisions = MS.decode_decisions(_topic(spark, data_dir, "decision_messages"))
+    processed = decisions.select(
+        "partition", "offset",
+        F.date_trunc("hour", F.try_to_timestamp(MS.field(MS.text_map("value"), "processed_at"))).alias("hour"),
+    )
+    rows = preds.join(processed, ["partition", "offset"])
+    return rows.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("decisions"),
+        F.count_if(F.col("prediction") == 1).alias("flagged"),
+        F.try_divide(F.count_if(F.col("prediction") == 1).cast("double"), F.count(F.lit(1)).cast("double")).alias(
+            "flagged_share"
+        ),
+        F.avg("latency_ms").alias("mean_latency_ms"),
+        F.percentile_approx("latency_ms", 0.95, 10000).alias("p95_latency_ms"),
+        F.max("latency_ms").alias("max_latency_ms"),
+    )

@@ -12,7 +12,6 @@ import itertools
 import random
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.ml import Pipeline
@@ -23,17 +22,17 @@ from txnrisk.operators import metrics as M
 from txnrisk.operators.sampling import with_class_weight
 from txnrisk.plans import models as MD
 from txnrisk.plans.features import engineer_features
-from txnrisk.session import configure, work_dir
+from txnrisk.session import configure, materialize, work_dir
 from txnrisk.sources.tables import base_txns, split_labels, txn_scores
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled model-input rows with ``split`` and ``fold``, kept for repeated passes."""
+    """Labelled model-input rows with ``split`` and ``fold``, written once for the repeated passes of fitting."""
     configure(spark)
     eng = engineer_features(base_txns(spark, data_dir))
     splits = split_labels(txn_scores(spark, data_dir)).select("txn_id", "split", "fold")
     rows = MD.model_input(eng).where(F.col("label").isNotNull()).join(splits, "txn_id")
-    return rows.persist(StorageLevel.MEMORY_AND_DISK)
+    return materialize(rows, "training-table")
 
 
 def _train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

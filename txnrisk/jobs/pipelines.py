@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +11,7 @@ from txnrisk.operators.sampling import split_three_way, undersample, with_class_
 from txnrisk.plans import models as MD
 from txnrisk.plans import prepare as P
 from txnrisk.plans.features import engineer_features
-from txnrisk.session import configure, work_dir
+from txnrisk.session import configure, materialize, work_dir
 from txnrisk.sources import files as IO
 from txnrisk.sources.tables import base_rows, base_txns, card_txns, split_labels, txn_scores
 
@@ -23,7 +22,7 @@ def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row per split: rows, positives and the feature count.
     """
     configure(spark)
-    rows = P.engineered_with_split(base_rows(card_txns(spark, data_dir))).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = materialize(P.engineered_with_split(base_rows(card_txns(spark, data_dir))), "engineered-split")
     model = P.fit_preparation(rows)
     root = work_dir(spark, "prepared")
     model.write().overwrite().save(f"{root}/preparation_model")
@@ -32,7 +31,6 @@ def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     spark.createDataFrame([(i, c) for i, c in enumerate(P.MODEL_COLUMNS)], "position int, feature string") \
         .coalesce(1).write.mode("overwrite").parquet(f"{root}/feature_list")
     stored = spark.read.parquet(f"{root}/matrix.parquet")
-    rows.unpersist()
     return stored.groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("is_fraud") == 1).alias("positives"),
@@ -47,7 +45,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, target_precision: flo
     configure(spark)
     eng = engineer_features(base_txns(spark, data_dir))
     rows = MD.model_input(eng).where(F.col("label").isNotNull())
-    rows = split_three_way(rows, "label", 0.2, 0.15, "txn_id", seed, seed + 1).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = materialize(split_three_way(rows, "label", 0.2, 0.15, "txn_id", seed, seed + 1), "training-rows")
     root = work_dir(spark, "training")
     rows.select("txn_id", "split").write.mode("overwrite").parquet(f"{root}/splits")
 
@@ -103,7 +101,7 @@ def score_table_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a model with the default policy, then score every base transaction from storage."""
     configure(spark)
     # Training and scoring read the same engineered rows; compute the history windows once.
-    eng = engineer_features(base_txns(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    eng = materialize(engineer_features(base_txns(spark, data_dir)), "engineered")
     rows = MD.model_input(eng).where(F.col("label").isNotNull())
     splits = split_labels(txn_scores(spark, data_dir)).select("txn_id", "split")
     train = rows.join(splits, "txn_id").where(F.col("split") == "train")

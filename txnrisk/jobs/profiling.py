@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, Stri
 from txnrisk.jobs import sql as S
 from txnrisk.operators import profile as P
 from txnrisk.plans.features import engineer_features
-from txnrisk.session import configure, work_dir
+from txnrisk.session import configure, materialize, work_dir
 from txnrisk.sources.tables import base_rows, card_txns, txn_scores
 
 NUMERIC_COLUMNS = ["txn_id", "cc_num", "amt", "zip", "lat", "long", "city_pop", "unix_time", "merch_lat",
@@ -123,15 +123,14 @@ def stage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns and missing cells after each preparation stage, appended to a metrics table."""
     raw = _raw(spark, data_dir)
     dedup = base_rows(raw)
-    # Two stages read the engineered rows; keep them instead of recomputing the windows.
-    engineered = engineer_features(dedup).persist()
+    # Two stages read the engineered rows; write them once instead of recomputing the windows.
+    engineered = materialize(engineer_features(dedup), "engineered")
     labelled = engineered.where(F.col("is_fraud").isNotNull())
     path = f"{work_dir(spark, 'run-metrics')}/stage_metrics"
     for seq, (name, df) in enumerate(
         [("raw", raw), ("dedup", dedup), ("engineered", engineered), ("labelled", labelled)], start=1
     ):
         stage_summary(df, name, seq).write.mode("append").parquet(path)
-    engineered.unpersist()
     return spark.read.schema(METRICS_SCHEMA).parquet(path)
 
 

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -74,3 +74,16 @@ def local_session(app: str = "txnrisk", cores: int = 8) -> SparkSession:
     )
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the shared work folder and read it back.
+
+    Cuts the lineage of a result that several later steps read (a training
+    table, an engineered table): a lost executor then costs a re-read of the
+    written table, not a recomputation of every window and shuffle before it.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark, name)}/table"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
