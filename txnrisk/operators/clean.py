@@ -112,29 +112,22 @@ def impute_mean(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
 def impute_median(df: DataFrame, cols: Iterable[str], exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """Fill with the median, an observed value.
 
-    ``exact`` uses the discrete percentile; otherwise ``percentile_approx``
-    whose rank error is at most n / ``accuracy``, the form for very large tables.
+    ``exact`` is the discrete median from ``exact_quantiles`` (distributed,
+    several shuffles); otherwise ``percentile_approx``, one aggregation with a
+    rank error of at most n / ``accuracy``.
     """
+    from txnrisk.operators.quantiles import exact_quantiles
+
     cols = list(cols)
     present = df.select(*[_present(df, c).alias(f"_v{i}") for i, c in enumerate(cols)])
     if exact:
-        aggs = [quantile_disc(f"_v{i}", 0.5).alias(f"_fill_{c}") for i, c in enumerate(cols)]
+        q = exact_quantiles(present, [f"_v{i}" for i in range(len(cols))], [0.5])
+        stats = q.select(*[F.col(f"_v{i}__q0").alias(f"_fill_{c}") for i, c in enumerate(cols)])
     else:
-        aggs = [
-            F.percentile_approx(f"_v{i}", 0.5, accuracy).alias(f"_fill_{c}")
-            for i, c in enumerate(cols)
-        ]
-    return _fill(df, present.agg(*aggs), cols)
-
-
-def quantile_disc(name: str, q: float) -> Column:
-    """Smallest present value v of column ``name`` with a share of at least q of values <= v.
-
-    Spark's discrete percentile: exact and never interpolated. Its buffer
-    holds one count per distinct value, so use ``percentile_approx`` for
-    columns with very many distinct values.
-    """
-    return F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY `{name}`)")
+        stats = present.agg(*[
+            F.percentile_approx(f"_v{i}", 0.5, accuracy).alias(f"_fill_{c}") for i, c in enumerate(cols)
+        ])
+    return _fill(df, stats, cols)
 
 
 def mode_values(df: DataFrame, cols: Iterable[str], trim_text: bool = True) -> DataFrame:

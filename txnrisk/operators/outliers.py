@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.operators.clean import quantile_disc
+from txnrisk.operators.quantiles import exact_quantiles
 
 
 def iqr_fences(df: DataFrame, cols: Iterable[str], k: float = 1.5, exact: bool = True,
@@ -23,16 +23,15 @@ def iqr_fences(df: DataFrame, cols: Iterable[str], k: float = 1.5, exact: bool =
     ``exact=False`` uses ``percentile_approx`` for very large tables.
     """
     cols = list(cols)
-    aggs = []
-    for c in cols:
-        if exact:
-            aggs += [quantile_disc(c, 0.25).alias(f"{c}_q1"), quantile_disc(c, 0.75).alias(f"{c}_q3")]
-        else:
-            aggs += [
-                F.percentile_approx(c, 0.25, accuracy).alias(f"{c}_q1"),
-                F.percentile_approx(c, 0.75, accuracy).alias(f"{c}_q3"),
-            ]
-    q = df.agg(*aggs)
+    if exact:
+        q = exact_quantiles(df, cols, [0.25, 0.75]).select(
+            *[x for c in cols for x in (F.col(f"{c}__q0").alias(f"{c}_q1"), F.col(f"{c}__q1").alias(f"{c}_q3"))]
+        )
+    else:
+        q = df.agg(*[x for c in cols for x in (
+            F.percentile_approx(c, 0.25, accuracy).alias(f"{c}_q1"),
+            F.percentile_approx(c, 0.75, accuracy).alias(f"{c}_q3"),
+        )])
     out = []
     for c in cols:
         q1, q3 = F.col(f"{c}_q1").cast("double"), F.col(f"{c}_q3").cast("double")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from txnrisk.operators.clean import quantile_disc
+from txnrisk.operators.quantiles import exact_quantiles
 
 
 def _value(df: DataFrame, c: str) -> Column:
@@ -47,15 +47,17 @@ def numeric_profile(df: DataFrame, cols: Sequence[str], exact: bool = True, accu
     vals = df.select(*[_value(df, c).alias(f"v{i}") for i, c in enumerate(cols)])
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i in range(len(cols)):
-        name, v = f"v{i}", F.col(f"v{i}")
-        if exact:
-            qs = [quantile_disc(name, q) for q in (0.25, 0.5, 0.75)]
-        else:
-            qs = [F.percentile_approx(v, q, accuracy) for q in (0.25, 0.5, 0.75)]
+        v = F.col(f"v{i}")
         aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}"),
-                 F.min(v).alias(f"lo{i}"), qs[0].alias(f"q1{i}"), qs[1].alias(f"q2{i}"),
-                 qs[2].alias(f"q3{i}"), F.max(v).alias(f"hi{i}")]
+                 F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
+        if not exact:
+            aggs += [F.percentile_approx(v, q, accuracy).alias(f"q{k + 1}{i}") for k, q in enumerate((0.25, 0.5, 0.75))]
     one = vals.agg(*aggs)
+    if exact:
+        q = exact_quantiles(vals, [f"v{i}" for i in range(len(cols))], [0.25, 0.5, 0.75])
+        one = one.crossJoin(q.select(*[
+            F.col(f"v{i}__q{k}").alias(f"q{k + 1}{i}") for i in range(len(cols)) for k in range(3)
+        ]))
     return _rows_of(one, [
         F.struct(
             F.lit(c).alias("column"), (F.col("_rows") - F.col(f"n{i}")).alias("nulls"),

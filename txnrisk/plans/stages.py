@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
-from txnrisk.operators.clean import quantile_disc
+from txnrisk.operators.quantiles import exact_quantiles
 
 
 def _num(v) -> float:
@@ -169,12 +169,15 @@ class FillImputer(Estimator, _HasInputCols, DefaultParamsReadable, DefaultParams
             if strategy == "mean":
                 aggs = [F.avg(f"v{i}") for i in range(len(cols))]
             elif strategy == "median":
-                aggs = [quantile_disc(f"v{i}", 0.5) for i in range(len(cols))]
+                aggs = None
             elif strategy == "median_approx":
                 aggs = [F.percentile_approx(f"v{i}", 0.5, 10000) for i in range(len(cols))]
             else:
                 raise ValueError(f"unknown strategy {strategy!r}")
-            row = present.agg(*aggs).first()
+            if aggs is None:
+                row = exact_quantiles(present, [f"v{i}" for i in range(len(cols))], [0.5]).first()
+            else:
+                row = present.agg(*aggs).first()
             fills = list(row)
         return FillImputerModel(inputCols=cols, fills=[json.dumps(v) for v in fills])
 
