@@ -7,9 +7,10 @@ score in [0, 1] and a 0/1 label; a row is predicted positive when
 Curves need, for every distinct score, the labels scored below it. A single
 running window per model would put a whole model on one task, so
 ``score_table`` works in two levels: rows are first counted per distinct
-score; the distinct scores fall into fixed-width score buckets whose small
-totals get prefix sums per group, and the running sums inside each bucket
-finish the job. The largest task holds one bucket's distinct scores.
+score; the distinct scores fall into buckets cut at their approximate
+quantiles, whose small totals get prefix sums per group, and the running sums
+inside each bucket finish the job. The largest task holds about 1/1024 of a
+group's distinct scores.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import safe_ratio
 
-SCORE_BUCKETS = 4096
+SCORE_BUCKETS = 1024
 
 
 def _g(group: Sequence[str]) -> list[str]:
@@ -71,8 +72,12 @@ def score_table(df: DataFrame, group: Sequence[str], score: str = "score", label
     counts = df.groupBy(*g, F.col(score).alias("score")).agg(
         F.count_if(y).alias("pos"), F.count_if(~y).alias("neg")
     )
-    b = F.least(F.greatest(F.floor(F.col("score") * buckets), F.lit(0)), F.lit(buckets - 1)).cast("int")
-    counts = counts.withColumn("_b", b)
+    # Buckets are cut at approximate quantiles of each group's distinct scores, so
+    # scores crowded near 0 still spread over all buckets. One small row per group.
+    cuts = [i / buckets for i in range(1, buckets)]
+    bounds = counts.groupBy(*g).agg(F.percentile_approx("score", cuts, 10 * buckets).alias("_cuts"))
+    keyed = counts.join(F.broadcast(bounds), g) if g else counts.crossJoin(F.broadcast(bounds))
+    counts = keyed.withColumn("_b", F.expr("size(filter(_cuts, x -> x <= score))")).drop("_cuts")
     totals = counts.groupBy(*g, "_b").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
     earlier = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*g)
