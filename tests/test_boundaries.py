@@ -47,6 +47,7 @@ def test_age_counts_365_day_years(spark):
     assert age == 20
 
 
+# Deliberately malformed timestamps, made up for the test.
 @pytest.mark.parametrize("text", ["2024-02-30 10:00:00", "2024-1-5 10:00:00", " 2024-01-05 10:00:00", "", "N/A",
                                   "2024-01-05 25:00:00"])
 def test_impossible_or_malformed_times_are_null(spark, text):
@@ -149,6 +150,7 @@ def test_f1_sweep_defaults_to_half_when_nothing_is_found(spark):
 
 
 def test_lookup_fill_keeps_row_count(spark):
+    # Names and genders made up for the test.
     rows = spark.createDataFrame([(1, "Ann", None), (2, "Ann", ""), (3, "Bo", "M"), (4, None, None)],
                                  "id int, first string, gender string")
     names = spark.createDataFrame([("Ann", "F")], "first_name string, gender string")
