@@ -163,3 +163,12 @@ def test_dates_from_epoch_seconds_are_utc(spark):
     df = spark.createDataFrame([(0,), (86399,), (86400,)], "u long")
     days = [r.d for r in df.select(F.date_from_unix_date(F.floor(F.col("u") / 86400).cast("int")).alias("d")).collect()]
     assert days == [dt.date(1970, 1, 1), dt.date(1970, 1, 1), dt.date(1970, 1, 2)]
+
+
+def test_global_row_numbers_across_partitions_and_blocks(spark):
+    from txnrisk.operators.ordering import global_row_number
+
+    rows = [(p, o) for p in (2, 0, 1) for o in range(0, 5000, 7)]
+    df = spark.createDataFrame(rows, "partition int, offset long").repartition(5)
+    got = global_row_number(df, "partition", "offset", block=100).orderBy("partition", "offset").collect()
+    assert [r.row_number for r in got] == list(range(len(rows)))

@@ -10,16 +10,23 @@ def global_row_number(df: DataFrame, major: str, minor: str, block: int = 4096)
     """Adds ``row_number`` (from 0) in ``(major, minor)`` order; ``minor`` is numeric.
 
     Rows fall into blocks of ``block`` consecutive ``minor`` values inside each
-    ``major`` value. Only the per-block counts (about rows / block of them)
-    are ordered in one window; rows are numbered inside their own block.
+    ``major`` value (a topic partition). Offsets come in two levels: the block
+    counts of one ``major`` value are ordered in their own window, and only the
+    per-``major`` totals (one row per topic partition) share a single window.
+    Rows are then numbered inside their own block.
     """
     rows = df.withColumn("_blk", F.floor(F.col(minor) / block).cast("long"))
-    totals = rows.groupBy(major, "_blk").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(major, "_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(major, "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    blocks = rows.groupBy(major, "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    in_major = Window.partitionBy(major).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    block_off = blocks.select(major, "_blk", F.coalesce(F.sum("_n").over(in_major), F.lit(0)).alias("_boff"))
+    majors = blocks.groupBy(major).agg(F.sum("_n").alias("_m"))
+    before = Window.orderBy(major).rowsBetween(Window.unboundedPreceding, -1)
+    major_off = majors.select(major, F.coalesce(F.sum("_m").over(before), F.lit(0)).alias("_moff"))
+    # One row per topic partition: a bounded broadcast side.
+    offsets = block_off.join(F.broadcast(major_off), major)
     inside = Window.partitionBy(major, "_blk").orderBy(minor)
     return (
         rows.join(offsets, [major, "_blk"])
-        .withColumn("row_number", F.col("_off") + F.row_number().over(inside) - 1)
-        .drop("_blk", "_off")
+        .withColumn("row_number", F.col("_moff") + F.col("_boff") + F.row_number().over(inside) - 1)
+        .drop("_blk", "_boff", "_moff")
     )
