@@ -56,7 +56,7 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One class-weighted Gini tree (depth 4, within the limit of 12); fraud probability of each test row."""
+    """One class-weighted Gini tree (depth 8, within the limit of 12); fraud probability of each test row."""
     return _fit_and_score(spark, data_dir, "decision_tree")
 
 

@@ -89,17 +89,22 @@ def classifier(model_type: str, weight_col: str | None = None, **params):
     """A classifier by name with the project's defaults; an unknown name is an error.
 
     Fraud is rare, so the tree learners require a minimum number of rows per
-    node (100 for forests and boosting, 20 for the single tree, chosen on
-    validation rows); deeper, purer leaves memorise the few positives.
+    node (100 for forests and boosting, 20 for the single tree) and 2 % of the
+    class-weighted mass per node; boosting also fits each round on half the
+    rows and a square-root share of the features. All chosen on validation
+    rows; deeper, purer leaves memorise the few positives.
     """
     if model_type == "lr":
         est = LogisticRegression(maxIter=1000)
     elif model_type == "decision_tree":
-        est = DecisionTreeClassifier(maxDepth=4, minInstancesPerNode=20, impurity="gini", seed=SEED)
+        est = DecisionTreeClassifier(maxDepth=8, minInstancesPerNode=20, minWeightFractionPerNode=0.02,
+                                     impurity="gini", seed=SEED)
     elif model_type == "random_forest":
-        est = RandomForestClassifier(numTrees=100, maxDepth=10, minInstancesPerNode=100, seed=SEED)
+        est = RandomForestClassifier(numTrees=100, maxDepth=10, minInstancesPerNode=100,
+                                     minWeightFractionPerNode=0.02, seed=SEED)
     elif model_type == "gbt":
-        est = GBTClassifier(maxIter=20, maxDepth=8, minInstancesPerNode=100, lossType="logistic", seed=SEED)
+        est = GBTClassifier(maxIter=20, maxDepth=8, minInstancesPerNode=100, minWeightFractionPerNode=0.02,
+                            subsamplingRate=0.5, featureSubsetStrategy="sqrt", lossType="logistic", seed=SEED)
     else:
         raise ValueError(f"unknown model type {model_type!r}; expected one of {MODEL_TYPES}")
     est = est.setLabelCol("label").setFeaturesCol("features")
