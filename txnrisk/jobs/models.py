@@ -12,7 +12,7 @@ import itertools
 import random
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -169,11 +169,27 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _f1_evaluator() -> MulticlassClassificationEvaluator:
-    """F1 of the fraud class (not the class-weighted multiclass F1)."""
-    return MulticlassClassificationEvaluator(
-        labelCol="label", predictionCol="prediction", metricName="fMeasureByLabel", metricLabel=1.0
-    )
+class PositiveF1(Evaluator):
+    """F1 of the fraud class from one aggregation; 0 when a fold has no fraud or no flag.
+
+    MLlib's multiclass F1 is class-weighted, and its per-label form fails on a
+    fold without the label.
+    """
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        pred, y = F.col("prediction") == 1.0, F.col("label") == 1.0
+        r = dataset.agg(
+            F.count_if(pred & y).alias("tp"), F.count_if(pred & ~y).alias("fp"), F.count_if(~pred & y).alias("fn")
+        ).first()
+        den = 2 * r["tp"] + r["fp"] + r["fn"]
+        return 0.0 if den == 0 else 2.0 * r["tp"] / den
+
+    def isLargerBetter(self) -> bool:
+        return True
+
+
+def _f1_evaluator() -> Evaluator:
+    return PositiveF1()
 
 
 def _search(train: DataFrame, est, grid: list, fold_col: str, num_folds: int, parallelism: int = 4):
@@ -195,12 +211,17 @@ def _grid_rows(spark: SparkSession, est, grid: list, cv_model) -> DataFrame:
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every combination of a decision-tree grid, ranked by mean six-fold F1; the best is refitted."""
+    """Every combination of a decision-tree grid, ranked by mean six-fold F1; the best is refitted.
+
+    Rows are class-weighted as in the other training jobs; the grid covers
+    depth, impurity and the minimum weighted mass per node.
+    """
     train, _ = _train_test(spark, data_dir)
-    est = MD.classifier("decision_tree")
+    train = with_class_weight(train.withColumn("fold", F.col("fold").cast("int")), "label", "weight")
+    est = MD.classifier("decision_tree", "weight")
     grid = (ParamGridBuilder().addGrid(est.maxDepth, [6, 12]).addGrid(est.impurity, ["gini", "entropy"])
-            .addGrid(est.minInstancesPerNode, [1, 10]).build())
-    cv_model = _search(train.withColumn("fold", F.col("fold").cast("int")), est, grid, "fold", 6)
+            .addGrid(est.minWeightFractionPerNode, [0.0, 0.02]).build())
+    cv_model = _search(train, est, grid, "fold", 6)
     path = f"{work_dir(spark, 'grid-search')}/best"
     MD.save(spark, cv_model.bestModel, path)
     return _grid_rows(spark, est, grid, cv_model)
