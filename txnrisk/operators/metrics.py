@@ -9,7 +9,7 @@ running window per model would put a whole model on one task, so
 ``score_table`` works in two levels: rows are first counted per distinct
 score; the distinct scores fall into buckets cut at their approximate
 quantiles, whose small totals get prefix sums per group, and the running sums
-inside each bucket finish the job. The largest task holds about 1/1024 of a
+inside each bucket finish the job. The largest task holds about 1/256 of a
 group's distinct scores.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import safe_ratio
 
-SCORE_BUCKETS = 1024
+SCORE_BUCKETS = 256
 
 
 def _g(group: Sequence[str]) -> list[str]:
