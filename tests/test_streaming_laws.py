@@ -49,3 +49,17 @@ def test_scored_sink_publishes_each_event_once(spark, sf_dir):
         | ((F.col("p") < 0.2) & (F.col("a") != "Auto-Approve"))
     )
     assert wrong.count() == 0
+
+
+def test_streaming_scorer_uses_keyed_velocity(spark, sf_dir):
+    out = ST.stream_score_decisions(spark, sf_dir)
+    assert out.count() == out.select("event_id").distinct().count()
+    velocity = out.select(F.get_json_object("value", "$.original_data.velocity_last_24h").cast("double").alias("v"))
+    # Payloads carry no velocity, so the published values come from per-card state.
+    assert velocity.where("v > 0").count() > 0
+    batch = {r.event_id: r.velocity_last_24h for r in ST.stream_velocity(spark, sf_dir).collect()}
+    got = {r.event_id: r.v for r in out.select(
+        "event_id", F.get_json_object("value", "$.original_data.velocity_last_24h").cast("double").alias("v")
+    ).collect()}
+    same = [e for e in got if e in batch and got[e] == batch[e]]
+    assert len(same) >= 0.95 * len([e for e in got if e in batch])
