@@ -63,3 +63,23 @@ def test_streaming_scorer_uses_keyed_velocity(spark, sf_dir):
     ).collect()}
     same = [e for e in got if e in batch and got[e] == batch[e]]
     assert len(same) >= 0.95 * len([e for e in got if e in batch])
+
+
+def test_topic_source_caps_batches_and_resumes_exactly(spark, sf_dir, tmp_path):
+    from txnrisk.streaming.topic_source import read_topic
+
+    sizes: dict[int, int] = {}
+
+    def record(df, batch_id):
+        sizes[batch_id] = df.count()
+        df.write.mode("overwrite").parquet(f"{tmp_path}/out/batch_id={batch_id}")
+
+    def start():
+        return (read_topic(spark, f"{sf_dir}/txn_messages.parquet", 50).writeStream.foreachBatch(record)
+                .option("checkpointLocation", f"{tmp_path}/checkpoint").start())
+
+    ST.run_with_restart(start, stop_after=4)
+    assert max(sizes.values()) <= 50
+    out = spark.read.parquet(f"{tmp_path}/out")
+    total = duckdb.connect().execute(f"SELECT count(*) FROM '{sf_dir}/txn_messages.parquet'").fetchall()[0][0]
+    assert out.count() == out.select("partition", "offset").distinct().count() == total
