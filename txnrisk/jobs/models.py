@@ -217,7 +217,9 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     depth, impurity and the minimum weighted mass per node.
     """
     train, _ = _train_test(spark, data_dir)
-    train = with_class_weight(train.withColumn("fold", F.col("fold").cast("int")), "label", "weight")
+    # Every setting and fold reads these rows: write them once.
+    train = materialize(with_class_weight(train.withColumn("fold", F.col("fold").cast("int")), "label", "weight"),
+                        "search-input")
     est = MD.classifier("decision_tree", "weight")
     grid = (ParamGridBuilder().addGrid(est.maxDepth, [6, 12]).addGrid(est.impurity, ["gini", "entropy"])
             .addGrid(est.minWeightFractionPerNode, [0.0, 0.02]).build())
@@ -242,6 +244,8 @@ def random_search(spark: SparkSession, data_dir: str, n_iter: int = 5, seed: int
     train = train.withColumns(
         {name: F.when(F.col("label") == 1, F.lit(w)).otherwise(F.lit(1.0)) for w, name in weights.items()}
     )
+    # Every setting and fold reads these rows: write them once.
+    train = materialize(train, "search-input")
     est = MD.classifier("gbt", "w5")
     # Depth, step size, minimum rows per node, minimum gain and positive-class
     # weight: 3 values each, the 243-setting space of the training job.
