@@ -208,26 +208,29 @@ def decoded(df: DataFrame, definition: str, ids: str = "token_ids") -> DataFrame
     return with_text_columns(df, ids, "text string", compute)
 
 
-def roundtrip_digests(df: DataFrame, definition: str, text: str = "text") -> DataFrame:
+def roundtrip_digests(df: DataFrame, definition: str, text: str = "text", keep_ids: bool = False) -> DataFrame:
     """Replace ``text`` by digests of its ids and of the text decoded from them.
 
     ``n_tokens``, ``ids_sha256`` (ids as little-endian 32-bit numbers) and
     ``decoded_sha256`` (UTF-8). Ids are decoded as they are emitted, so that a
-    task holds no more than a block of either. Other columns stay.
+    task holds no more than a block of either. With ``keep_ids`` the packed ids are
+    returned as well, in ``token_ids``. Other columns stay.
     """
     shared = df.sparkSession.sparkContext.broadcast(definition)
 
     def compute(column: pa.Array) -> dict:
         encoder, decoder = _encoder(shared.value), _decoder(shared.value)
-        sizes, ids_digests, text_digests = [], [], []
+        sizes, ids_digests, text_digests, packed = [], [], [], []
         for value in column:
-            ids_digest, text_digest, size = hashlib.sha256(), hashlib.sha256(), 0
+            ids_digest, text_digest, size, kept = hashlib.sha256(), hashlib.sha256(), 0, []
 
-            def emitted(blocks: Iterator[bytes], digest=ids_digest) -> Iterator[bytes]:
+            def emitted(blocks: Iterator[bytes], digest=ids_digest, kept=kept) -> Iterator[bytes]:
                 nonlocal size
                 for block in blocks:
                     size += len(block)
                     digest.update(block)
+                    if keep_ids:
+                        kept.append(block)
                     yield block
 
             for part in decoder.decode(emitted(encoder.encode(_blocks(value.as_py() or "")))):
@@ -235,6 +238,9 @@ def roundtrip_digests(df: DataFrame, definition: str, text: str = "text") -> Dat
             sizes.append(size // 4)
             ids_digests.append(ids_digest.hexdigest())
             text_digests.append(text_digest.hexdigest())
-        return {"n_tokens": pa.array(sizes, pa.int64()), "ids_sha256": ids_digests, "decoded_sha256": text_digests}
+            packed.append(b"".join(kept))
+        return {"n_tokens": pa.array(sizes, pa.int64()), "ids_sha256": pa.array(ids_digests, pa.string()),
+                "decoded_sha256": pa.array(text_digests, pa.string()), "token_ids": pa.array(packed, pa.binary())}
 
-    return with_text_columns(df, text, "n_tokens long, ids_sha256 string, decoded_sha256 string", compute)
+    added = "n_tokens long, ids_sha256 string, decoded_sha256 string" + ", token_ids binary" * keep_ids
+    return with_text_columns(df, text, added, compute)

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.llm.ranking import ranked
+from txnrisk.llm.texts import with_text_columns
+from txnrisk.llm.words import word_counts
 from txnrisk.session import materialize
 
 LEVEL_BITS, LEVELS = 15, 4
@@ -94,3 +96,15 @@ def copies(df: DataFrame, plan: DataFrame, source: str, chosen: Column) -> DataF
     more = F.when(chosen < F.col("threshold"), 1).otherwise(0)
     joined = df.join(side, df[source].eqNullSafe(side["_source"]), "left")
     return joined.withColumn("_copies", F.col("_whole") + more).drop("_source", "_whole", "threshold")
+
+
+def mixed_documents(docs: DataFrame, key: str, source: str, text: str) -> DataFrame:
+    """The rows of a mixture at the default weights, with their columns as they are.
+
+    A row is repeated as often as the plan takes it, or left out. Sizes are words.
+    """
+    rows = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), F.col(text).alias("text"))
+    sizes = with_text_columns(rows, "text", "size long", lambda column: {"size": word_counts(column)})
+    plan = mixture(materialize(sizes.withColumn("draw", draw("key", "source")), "mixture-sizes"))
+    taken = copies(docs, plan, source, draw(key, source))
+    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(docs.columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm import bpe_stream, languages, mixing, quality, sharding, token_counts, urls, warc
+from txnrisk.llm import bpe_stream, languages, mixing, quality, sharding, similar_texts, similar_vectors, token_counts, urls, warc
 from txnrisk.llm.bpe_tables import tokenizer_file
 from txnrisk.llm.texts import with_text_columns
 from txnrisk.llm.words import word_counts
@@ -76,6 +76,17 @@ def shards_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.lit(None).cast("int").alias("grown_shard"), "curve")
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents tied by links of 90 % common 3-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return similar_texts.text_components(docs, "doc_id", "text", words=3, percent=90)
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of near-duplicates of every embedding, and one embedding kept of each group."""
+    return similar_vectors.vector_links(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+
+
 def mixture_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that each document adds to a mixture of the sources at weights 5, 2, 1."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
