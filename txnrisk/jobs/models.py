@@ -76,7 +76,7 @@ def fit_model(spark: SparkSession, data_dir: str, model_types: tuple[str, ...] =
     root = work_dir(spark, "fitted-models")
     parts = []
     for model_type in model_types:
-        model, seconds = MD.timed_fit(train, model_type)
+        model, seconds = MD.timed_fit(with_class_weight(train, "label", "weight"), model_type, "weight")
         MD.save(spark, model, f"{root}/{model_type}")
         scored = MD.fraud_probability(model, train)
         acc = scored.agg(

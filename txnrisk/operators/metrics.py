@@ -105,11 +105,12 @@ def score_table(df: DataFrame, group: Sequence[str], score: str = "score", label
 def roc_auc(table: DataFrame, group: Sequence[str]) -> DataFrame:
     """Exact ROC AUC with ties counting one half; null when a class is absent."""
     g = _g(group)
-    pairs = F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / F.lit(2.0)))
+    # In doubles: the product of two counts can exceed a long.
+    pairs = F.sum(F.col("pos").cast("double") * (F.col("neg_below") + F.col("neg") / F.lit(2.0)))
     return table.groupBy(*g).agg(
         F.first("P").alias("positives"),
         F.first("N").alias("negatives"),
-        (pairs / (F.first("P") * F.first("N"))).alias("roc_auc"),
+        (pairs / (F.first("P").cast("double") * F.first("N"))).alias("roc_auc"),
     ).withColumn(
         "roc_auc", F.when((F.col("positives") > 0) & (F.col("negatives") > 0), F.col("roc_auc"))
     )

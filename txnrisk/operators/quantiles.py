@@ -5,12 +5,9 @@ share q of the present values <= v (an observed value, never interpolated).
 Spark's ``percentile_disc`` gets it right but merges one count per distinct
 value in the final task of a global aggregate. Here every column becomes
 (column, value, count) rows by a distributed count; approximate quantiles cut
-each column's values into ``ranges`` value ranges; the per-range totals (a few
-hundred rows) get running offsets, and running counts inside each range give
+each column's values into value ranges; the per-range totals (one row each) get running offsets, and running counts inside each range give
 every distinct value its exact cumulative count. The widest task holds one
-value range of one column. A column whose distinct count is checked (by a
-HyperLogLog estimate) to be small enough takes Spark's discrete percentile in
-a single aggregation instead, since its final merge is then bounded.
+value range of one column, and the number of ranges follows the number of rows.
 """
 
 from __future__ import annotations
@@ -20,42 +17,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-RANGES = 64
-# Columns with at most this many distinct values (by a HyperLogLog estimate
-# with margin) use Spark's discrete percentile: its final merge then holds a
-# bounded number of counts.
-SMALL_DISTINCT = 200_000
+ROWS_PER_RANGE = 250_000
 
 
-def exact_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float], ranges: int = RANGES,
-                    small_distinct: int = SMALL_DISTINCT) -> DataFrame:
+def exact_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float],
+                    rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """One row with ``<col>__q<j>`` = the qs[j]-quantile of each column (null when nothing is present).
 
-    Columns are read as double; null and NaN are not present values. Columns
-    whose distinct count is checked to be small take one aggregation; the
-    others the distributed prefix counts.
+    Columns are read as double; null and NaN are not present values.
     """
     cols, qs = list(cols), list(qs)
-    values = df.select(*[
-        F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")).alias(f"_x{i}") for i, c in enumerate(cols)
-    ])
-    distinct = values.agg(*[F.approx_count_distinct(f"_x{i}", 0.02).alias(f"_x{i}") for i in range(len(cols))]).first()
-    small = [i for i in range(len(cols)) if distinct[f"_x{i}"] <= 0.9 * small_distinct]
-    large = [i for i in range(len(cols)) if i not in small]
-    parts = []
-    if small:
-        parts.append(values.agg(*[
-            F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY _x{i})").alias(f"{cols[i]}__q{j}")
-            for i in small for j, q in enumerate(qs)
-        ]))
-    if large:
-        parts.append(_distributed_quantiles(values.select(*[F.col(f"_x{i}").alias(cols[i]) for i in large]),
-                                            [cols[i] for i in large], qs, ranges))
-    out = parts[0] if len(parts) == 1 else parts[0].crossJoin(parts[1])
-    return out.select(*[f"{c}__q{j}" for c in cols for j in range(len(qs))])
-
-
-def _distributed_quantiles(df: DataFrame, cols: list[str], qs: list[float], ranges: int) -> DataFrame:
+    ranges = df.count() // rows_per_range + 2
     spark = df.sparkSession
     pairs = df.select(
         F.explode(F.array(*[

@@ -38,13 +38,20 @@ SCORING_DEFAULTS: dict[str, tuple[str, object]] = {
 
 
 def text_map(c: str | Column) -> Column:
-    return F.from_json(c if isinstance(c, Column) else F.col(c), TEXT_MAP)
+    """The fields of a JSON object as texts; null unless the text is one object and nothing else.
+
+    Read as the only element of an array, text after the object is an error.
+    """
+    listed = F.concat(F.lit("["), c if isinstance(c, Column) else F.col(c), F.lit("]"))
+    found = F.from_json(listed, f"array<{TEXT_MAP}>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(found) == 1, F.get(found, 0))
 
 
 def read_number(text: Column, dtype: str) -> Column:
     """A number from JSON text; integers also accept an integral decimal form."""
     if dtype in ("bigint", "int", "long"):
-        return F.coalesce(text.try_cast(dtype), text.try_cast("decimal(38,10)").try_cast(dtype))
+        exact = text.try_cast("decimal(38,10)")
+        return F.coalesce(text.try_cast(dtype), F.when(exact == F.floor(exact), exact.try_cast(dtype)))
     return text.try_cast(dtype)
 
 
@@ -60,14 +67,14 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
     present, else the object itself. Rejected rows keep a null payload.
     """
     out = messages.withColumn("_obj", text_map("value"))
-    data = F.try_element_at(F.col("_obj"), F.lit("data"))
+    data = F.from_json("value", f"data {TEXT_MAP}")["data"]  # null unless an object
     out = out.withColumns(
         {
             "accepted": F.col("_obj").isNotNull(),
-            "wrapped": F.col("_obj").isNotNull() & F.coalesce(F.ltrim(data).startswith("{"), F.lit(False)),
+            "wrapped": F.col("_obj").isNotNull() & data.isNotNull(),
         }
     )
-    payload = F.when(F.col("wrapped"), text_map(data)).otherwise(F.col("_obj"))
+    payload = F.when(F.col("wrapped"), data).otherwise(F.col("_obj"))
     return out.withColumn("payload", payload).drop("_obj")
 
 

@@ -79,7 +79,7 @@ def decision_message(scored: DataFrame, batch_time: Column | None = None) -> Dat
         F.col("prediction").alias("Prediction"),
         F.col("status").alias("Status"),
         F.col("action").alias("Action"),
-        F.round("probability", 6).alias("Probability"),
+        F.col("probability").alias("Probability"),
         D.confidence_text(F.col("confidence")).alias("Confidence"),
     )
     value = F.to_json(
