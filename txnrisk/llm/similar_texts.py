@@ -33,6 +33,8 @@ from txnrisk.session import materialize
 
 #: Sets in a tile, and tokens in a column block of its incidence matrix.
 TILE, COLUMNS = 512, 4096
+#: Keys that are sent to all executors (a few tens of MB); more are joined by a shuffle.
+BROADCAST_KEYS = 1_000_000
 
 
 def _needed(n: np.ndarray | int, percent: int) -> np.ndarray | int:
@@ -74,6 +76,11 @@ def _described(docs: DataFrame, words: int, percent: int, whole: bool) -> DataFr
     return docs.mapInArrow(run, schema)
 
 
+def _few(keys: DataFrame) -> DataFrame:
+    """Marks a table of keys for broadcast if it has been counted as small; else Spark shuffles."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
 def _pass_hash_order(sets: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
     """Sets with enough head tokens that other sets have in their heads too."""
     token = heads.select("code", F.explode("tokens").alias("token"))
@@ -161,7 +168,7 @@ def text_components(df: DataFrame, key: str, text: str, words: int = 5, percent:
     sets = heads.where("n > 0").groupBy("code", "n").agg(F.min("id").alias("id"))
     sets = materialize(sets, "shingle-sets")
     left = materialize(_pass_hash_order(sets, heads, percent), "similar-candidates")
-    texts = docs.join(left.select("id").distinct(), "id")
+    texts = docs.join(_few(materialize(left.select("id").distinct(), "candidate-keys")), "id")
     tokens = _described(texts, words, percent, whole=True).join(left.select("code"), "code")
     tokens = materialize(tokens.dropDuplicates(["code"]), "candidate-tokens")
     blocks = components(_pass_rarity_order(tokens, percent), "code", "hub")
@@ -186,6 +193,6 @@ def one_text_of_each(df: DataFrame, key: str, text: str, words: int = 5, percent
     found = text_components(df, key, text, words, percent).groupBy(key).agg(
         F.bool_or(F.col(key) == F.col("component_id")).alias("stays"), F.count(F.lit(1)).alias("rows"))
     found = materialize(found.where(F.col(key).isNotNull() & (~F.col("stays") | (F.col("rows") > 1))), "repeated-keys")
-    single = df.join(found.select(key), key, "left_anti").select(df.columns)
-    several = df.join(found.where("stays").select(key), key, "left_semi").select(df.columns)
+    single = df.join(_few(found.select(key)), key, "left_anti").select(df.columns)
+    several = df.join(_few(found.where("stays").select(key)), key, "left_semi").select(df.columns)
     return single.unionByName(several.dropDuplicates([key, text]))
