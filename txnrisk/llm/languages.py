@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.texts import keep_texts, with_text_columns
+from txnrisk.session import materialize
 
 UNKNOWN = "und"
 #: Words whose costs a task remembers at a time.
@@ -105,6 +106,7 @@ def fit_languages(df: DataFrame, text: str, language: str, learn: Column, order:
     known = df.where(learn & F.col(language).isNotNull() & F.col(text).isNotNull()).select(
         F.col(text).alias("text"), F.col(language).alias("language"), F.pmod(order, F.lit(1 << 30)).alias("place"))
     totals = known.groupBy("language").agg(F.sum(F.length("text")).alias("total")).where("total > 0")
+    totals = materialize(totals, "language-sizes")  # of known size, so that the texts need no shuffle
     share = F.lit(float(characters) * (1 << 30)) / F.col("total")
     sample = known.join(totals, "language").where(F.col("place") < share)
     texts: dict[str, list[str]] = {}
