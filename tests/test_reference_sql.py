@@ -22,6 +22,8 @@ MODULES = [
     "txnrisk.jobs.messages",
     "txnrisk.jobs.io",
     "txnrisk.jobs.streams",
+    "txnrisk.jobs.pipelines",
+    "txnrisk.jobs.drift",
 ]
 
 

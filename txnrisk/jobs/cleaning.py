@@ -21,9 +21,9 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return card_txns(spark, data_dir)
 
 
-def _base(spark: SparkSession, data_dir: str) -> DataFrame:
+def _base(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     configure(spark)
-    return base_txns(spark, data_dir)
+    return base_txns(spark, data_dir, *columns)
 
 
 def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ GROUP BY trans_date_trans_time, cc_num, merchant, category, amt, first, last, ge
 
 def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base rows with amount, time, category and merchant location all present."""
-    return O.drop_missing(_base(spark, data_dir), CRITICAL_COLUMNS).select("txn_id", "cc_num")
+    return O.drop_missing(_base(spark, data_dir, "cc_num", *CRITICAL_COLUMNS), CRITICAL_COLUMNS).select("txn_id", "cc_num")
 
 
 DROP_MISSING_SQL = f"""
@@ -95,7 +95,7 @@ WHERE amt IS NOT NULL AND NOT isnan(amt) AND unix_time IS NOT NULL
 
 def fill_constant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount, category and gender filled with the scorer's defaults where null."""
-    return O.fill_constant(_base(spark, data_dir), DEFAULT_FILLS).select(
+    return O.fill_constant(_base(spark, data_dir, *DEFAULT_FILLS), DEFAULT_FILLS).select(
         "txn_id", "amt", "category", "gender"
     )
 
@@ -110,7 +110,7 @@ FROM base
 
 def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount and population filled with the mean of present values."""
-    return O.impute_mean(_base(spark, data_dir), ["amt", "city_pop"]).select("txn_id", "amt", "city_pop")
+    return O.impute_mean(_base(spark, data_dir, "amt", "city_pop"), ["amt", "city_pop"]).select("txn_id", "amt", "city_pop")
 
 
 IMPUTE_MEAN_SQL = f"""
@@ -122,7 +122,7 @@ FROM base, m
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount and population filled with the exact median, an observed value."""
-    return O.impute_median(_base(spark, data_dir), ["amt", "city_pop"], exact=True).select(
+    return O.impute_median(_base(spark, data_dir, "amt", "city_pop"), ["amt", "city_pop"], exact=True).select(
         "txn_id", "amt", "city_pop"
     )
 
@@ -135,14 +135,14 @@ SELECT txn_id, coalesce({S.nan_null('amt')}, ma) AS amt, coalesce(city_pop, mp)
 
 def impute_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount and population filled with an approximate median (rank error under 1 %)."""
-    return O.impute_median(_base(spark, data_dir), ["amt", "city_pop"], exact=False).select(
+    return O.impute_median(_base(spark, data_dir, "amt", "city_pop"), ["amt", "city_pop"], exact=False).select(
         "txn_id", "amt", "city_pop"
     )
 
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category and gender filled with their most frequent present value."""
-    return O.impute_mode(_base(spark, data_dir), ["category", "gender"]).select(
+    return O.impute_mode(_base(spark, data_dir, "category", "gender"), ["category", "gender"]).select(
         "txn_id", "category", "gender"
     )
 
@@ -162,7 +162,7 @@ FROM base
 
 def impute_gender_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing gender resolved from the first name, once per distinct name."""
-    base = _base(spark, data_dir)
+    base = _base(spark, data_dir, "first", "gender")
     names = read_table(spark, data_dir, "name_genders")
     resolver = O.table_resolver(names, "first_name", "gender", "first")
     return O.impute_by_lookup(base, "first", "gender", resolver).select("txn_id", "first", "gender")

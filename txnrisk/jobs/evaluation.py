@@ -6,7 +6,7 @@ Scores are ``txn_scores`` rows with a non-null score; the label is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import safe_ratio
@@ -251,9 +251,9 @@ def _fold_metrics(rows: DataFrame) -> DataFrame:
     """precision, recall, f1 at 0.5 and roc_auc per model and fold of train rows."""
     train = rows.where((F.col("split") == "train") & F.col("fold").isNotNull())
     g = ["model_name", "fold"]
-    m = M.binary_metrics(train, g, 0.5).select(*g, "precision", "recall", "f1")
-    auc = M.roc_auc(M.score_table(train, g), g).select(*g, "roc_auc")
-    return m.join(auc, g)
+    table = M.score_table(train, g)
+    m = M.table_metrics(table, g).select(*g, "precision", "recall", "f1")
+    return m.join(M.roc_auc(table, g).select(*g, "roc_auc"), g)
 
 
 def fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,19 +297,20 @@ FROM lg GROUP BY 1, 2
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaderboard: CV F1, validation F1, test metrics; best model chosen on validation."""
     rows = scored_rows(spark, data_dir)
-    cv = _fold_metrics(rows).groupBy("model_name").agg(F.avg("f1").alias("cv_f1"))
-    val = M.binary_metrics(rows.where(F.col("split") == "validation"), ["model_name"]).select(
-        "model_name", F.col("f1").alias("validation_f1")
-    )
-    test_rows = rows.where(F.col("split") == "test")
-    test = M.binary_metrics(test_rows, ["model_name"]).select(
-        "model_name", F.col("precision").alias("test_precision"), F.col("recall").alias("test_recall"),
-        F.col("f1").alias("test_f1"),
-    )
-    auc = M.roc_auc(M.score_table(test_rows, ["model_name"]), ["model_name"]).select(
-        "model_name", F.col("roc_auc").alias("test_roc_auc")
-    )
-    board = cv.join(val, "model_name", "full").join(test, "model_name", "full").join(auc, "model_name", "full")
+    # One pass counts the outcomes of every split and fold; only the areas need the test scores again.
+    rows = rows.withColumn("fold", F.when(F.col("split") == "train", F.col("fold")))
+    per = M.binary_metrics(rows, ["model_name", "split", "fold"])
+
+    def of(split: str, metric: str) -> Column:
+        return F.max(F.when(F.col("split") == split, F.col(metric)))
+
+    in_fold = (F.col("split") == "train") & F.col("fold").isNotNull()
+    board = per.groupBy("model_name").agg(
+        F.avg(F.when(in_fold, F.col("f1"))).alias("cv_f1"), of("validation", "f1").alias("validation_f1"),
+        *[of("test", m).alias(f"test_{m}") for m in ("precision", "recall", "f1")])
+    auc = M.roc_auc(M.score_table(rows.where(F.col("split") == "test"), ["model_name"]), ["model_name"]).select(
+        "model_name", F.col("roc_auc").alias("test_roc_auc"))
+    board = board.join(auc, "model_name", "left")
     # One row per model: a global window over the leaderboard is a handful of rows.
     best = F.first("model_name").over(
         Window.orderBy(F.desc_nulls_last("validation_f1"), "model_name").rowsBetween(

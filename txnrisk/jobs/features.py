@@ -13,19 +13,20 @@ from pyspark.sql import functions as F
 from txnrisk.functions import columns as C
 from txnrisk.jobs import sql as S
 from txnrisk.operators.history import card_history
+from txnrisk.plans.features import RAW_INPUTS
 from txnrisk.plans.features import engineer_features as _engineer
 from txnrisk.session import configure
 from txnrisk.sources.tables import base_txns
 
 
-def _base(spark: SparkSession, data_dir: str) -> DataFrame:
+def _base(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     configure(spark)
-    return base_txns(spark, data_dir)
+    return base_txns(spark, data_dir, *columns)
 
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 17-column engineered feature table, one row per base ``txn_id``."""
-    return _engineer(_base(spark, data_dir))
+    return _engineer(_base(spark, data_dir, *RAW_INPUTS))
 
 
 ENGINEER_FEATURES_SQL = f"""
@@ -44,7 +45,7 @@ FROM feats2 f LEFT JOIN hist h USING (txn_id)
 
 def category_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud rate, spend, distance and 24-hour velocity per normalised merchant category."""
-    base = _base(spark, data_dir)
+    base = _base(spark, data_dir, "cc_num", "unix_time", "is_fraud", "category", "amt", "lat", "long", "merch_lat", "merch_long")
     hist = card_history(base).select("txn_id", "velocity")
     rows = base.select(
         "txn_id",
@@ -78,7 +79,7 @@ GROUP BY 1
 
 def haversine_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home-to-merchant great-circle distance in kilometres and miles."""
-    return _base(spark, data_dir).select(
+    return _base(spark, data_dir, "lat", "long", "merch_lat", "merch_long").select(
         "txn_id",
         C.haversine("lat", "long", "merch_lat", "merch_long", C.EARTH_RADIUS_KM).alias("distance_km"),
         C.haversine("lat", "long", "merch_lat", "merch_long", C.EARTH_RADIUS_MILES).alias(
@@ -99,7 +100,7 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour, Monday-based weekday, weekend flag and month of each transaction."""
     ts = C.parse_timestamp("trans_date_trans_time")
     return (
-        _base(spark, data_dir)
+        _base(spark, data_dir, "trans_date_trans_time")
         .select("txn_id", ts.alias("t"))
         .select(
             "txn_id",
@@ -123,7 +124,7 @@ FROM t
 
 def customer_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age at transaction time in whole 365-day years."""
-    return _base(spark, data_dir).select(
+    return _base(spark, data_dir, "dob", "trans_date_trans_time").select(
         "txn_id",
         C.age_in_years(C.parse_date("dob"), C.parse_timestamp("trans_date_trans_time")).alias(
             "customer_age"
@@ -141,7 +142,7 @@ def risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Far-from-home, foreign and night-time flags as 0/1."""
     dist = C.haversine("lat", "long", "merch_lat", "merch_long")
     hour = F.hour(C.parse_timestamp("trans_date_trans_time"))
-    return _base(spark, data_dir).select(
+    return _base(spark, data_dir, "trans_date_trans_time", "lat", "long", "merch_lat", "merch_long").select(
         "txn_id",
         C.location_mismatch(dist).alias("location_mismatch"),
         C.foreign_transaction(dist).alias("foreign_transaction"),
@@ -160,7 +161,7 @@ FROM feats2
 
 def log_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """ln(1 + x) of amount, population and 24-hour velocity beside the originals."""
-    base = _base(spark, data_dir)
+    base = _base(spark, data_dir, "cc_num", "unix_time", "amt", "city_pop")
     hist = card_history(base).select("txn_id", F.col("velocity").alias("velocity_last_24h"))
     rows = base.select(
         "txn_id", C.nan_to_null("amt").alias("amount"), F.col("city_pop").alias("city_population")
@@ -190,7 +191,7 @@ FROM base b LEFT JOIN hist h USING (txn_id)
 
 def amount_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """(amount - mean) / sample std against the whole table."""
-    rows = _base(spark, data_dir).select("txn_id", C.nan_to_null("amt").alias("amount"))
+    rows = _base(spark, data_dir, "amt").select("txn_id", C.nan_to_null("amt").alias("amount"))
     stats = rows.agg(F.avg("amount").alias("m"), F.stddev_samp("amount").alias("s"))
     # One statistics row: broadcasting it keeps the big side in place.
     return rows.crossJoin(F.broadcast(stats)).select(
@@ -207,7 +208,7 @@ SELECT txn_id, CASE WHEN s <> 0 THEN (amount - m) / s END AS amount_zscore FROM
 
 
 def _history_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = _base(spark, data_dir)
+    base = _base(spark, data_dir, "cc_num", "unix_time")
     return base.select("txn_id", "cc_num").join(card_history(base), "txn_id", "left")
 
 
@@ -251,7 +252,7 @@ FROM base b LEFT JOIN hist h USING (txn_id)
 
 def hot_card_activity(spark: SparkSession, data_dir: str, top_cards: int = 10) -> DataFrame:
     """Per day activity of the busiest cards: rows, peak velocity, same-second bursts, spend."""
-    base = _base(spark, data_dir).where(F.col("unix_time").isNotNull())
+    base = _base(spark, data_dir, "cc_num", "unix_time", "amt").where(F.col("unix_time").isNotNull())
     # Top-k cards by row count: a partial count per card, then a per-partition
     # top-k merged on the driver side of the plan (TakeOrderedAndProject), so at
     # most top_cards rows per partition ever move. The broadcast side is that k.
@@ -298,7 +299,7 @@ def fraud_by_velocity_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from txnrisk.operators.binning import bin_expr
 
-    base = _base(spark, data_dir)
+    base = _base(spark, data_dir, "cc_num", "unix_time", "is_fraud", "amt")
     hist = card_history(base).select("txn_id", "velocity")
     rows = base.select("txn_id", "is_fraud", C.nan_to_null("amt").alias("amount")).join(hist, "txn_id", "left")
     return rows.groupBy(bin_expr("velocity", VELOCITY_BANDS).alias("velocity_band")).agg(

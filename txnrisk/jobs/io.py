@@ -146,7 +146,7 @@ _MANIFEST = StructType([StructField("position", StringType()), StructField("feat
 def write_splits(spark: SparkSession, data_dir: str, formats: tuple[str, ...] = ("parquet", "csv")) -> DataFrame:
     """Labelled rows stored as one table partitioned by split, with the ordered feature list."""
     configure(spark)
-    base = base_txns(spark, data_dir).where(F.col("is_fraud").isNotNull())
+    base = base_txns(spark, data_dir, "is_fraud", *SPLIT_FEATURES).where(F.col("is_fraud").isNotNull())
     splits = split_labels(txn_scores(spark, data_dir)).select("txn_id", "split")
     rows = base.join(splits, "txn_id").select(
         "txn_id", "split", "is_fraud", C.nan_to_null("amt").alias("amt"), *SPLIT_FEATURES[1:]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions import columns as C
 from txnrisk.operators import decisions as D
 from txnrisk.operators import encoding as E
-from txnrisk.session import configure, work_dir
+from txnrisk.session import configure, materialize, work_dir
 from txnrisk.sources import messages as MS
 from txnrisk.sources.tables import base_txns, read_table
 
@@ -27,15 +27,9 @@ def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Processed and failed counts are written beside the reject table.
     """
-    decoded = MS.decode_payloads(_topic(spark, data_dir, "txn_messages"))
-    root = work_dir(spark, "decode")
-    rejects = decoded.where(~F.col("accepted")).select("partition", "offset", "timestamp", "value")
-    rejects.write.mode("overwrite").parquet(f"{root}/txn_messages_rejected")
-    decoded.agg(F.count(F.lit(1)).alias("processed"), F.count_if(~F.col("accepted")).alias("failed")).write.mode(
-        "overwrite"
-    ).parquet(f"{root}/counts")
     p = F.col("payload")
-    out = decoded.select(
+    # Messages are parsed once; rejects, counts and the result are read from what is written.
+    decoded = materialize(MS.decode_payloads(_topic(spark, data_dir, "txn_messages")).select(
         "partition", "offset", "accepted", "wrapped",
         MS.field(p, "event_id").alias("event_id"),
         MS.field(p, "txn_id", "bigint").alias("txn_id"),
@@ -43,8 +37,15 @@ def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
         MS.field(p, "amt", "double").alias("amt"),
         MS.field(p, "category").alias("category"),
         MS.field(p, "trans_date_trans_time").alias("trans_date_trans_time"),
-    )
-    return out
+        "timestamp", F.when(~F.col("accepted"), F.col("value")).alias("value"),
+    ), "decoded")
+    root = work_dir(spark, "decode")
+    rejects = decoded.where(~F.col("accepted")).select("partition", "offset", "timestamp", "value")
+    rejects.write.mode("overwrite").parquet(f"{root}/txn_messages_rejected")
+    decoded.agg(F.count(F.lit(1)).alias("processed"), F.count_if(~F.col("accepted")).alias("failed")).write.mode(
+        "overwrite"
+    ).parquet(f"{root}/counts")
+    return decoded.drop("timestamp", "value")
 
 
 _PAYLOAD = """d AS (SELECT *, TRY_CAST(value AS JSON) AS j0 FROM txn_messages),
@@ -123,7 +124,8 @@ FROM n
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = MS.decode_decisions(_topic(spark, data_dir, "decision_messages")).where("is_prediction")
-    return MS.first_delivery(decoded, "event_id")
+    # Without the message texts, which no later step reads.
+    return MS.first_delivery(decoded.drop("key", "value", "topic", "timestamp"), "event_id")
 
 
 _DEC = """dm AS (SELECT *, CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN CAST(value AS JSON) END AS j
@@ -249,13 +251,8 @@ def decision_latency_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     ``processed_at`` truncated to the hour, UTC. Latency quantiles are
     approximate (rank error under 1 %).
     """
-    preds = _predictions(spark, data_dir)
-    decisions = MS.decode_decisions(_topic(spark, data_dir, "decision_messages"))
-    processed = decisions.select(
-        "partition", "offset",
-        F.date_trunc("hour", F.try_to_timestamp(MS.field(MS.text_map("value"), "processed_at"))).alias("hour"),
-    )
-    rows = preds.join(processed, ["partition", "offset"])
+    hour = F.date_trunc("hour", F.try_to_timestamp("processed_at"))
+    rows = _predictions(spark, data_dir).withColumn("hour", hour)
     return rows.groupBy("hour").agg(
         F.count(F.lit(1)).alias("decisions"),
         F.count_if(F.col("prediction") == 1).alias("flagged"),

@@ -18,10 +18,14 @@ from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from txnrisk.functions import columns as C
+from txnrisk.operators import binning as B
 from txnrisk.operators import metrics as M
 from txnrisk.operators.sampling import with_class_weight
+from txnrisk.operators.smote import smote_nc
 from txnrisk.plans import models as MD
-from txnrisk.plans.features import engineer_features
+from txnrisk.plans.features import RAW_INPUTS, engineer_features
+from txnrisk.plans.stages import FillImputer
 from txnrisk.session import configure, materialize, work_dir
 from txnrisk.sources.tables import base_txns, split_labels, txn_scores
 
@@ -29,7 +33,7 @@ from txnrisk.sources.tables import base_txns, split_labels, txn_scores
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled model-input rows with ``split`` and ``fold``, written once for the repeated passes of fitting."""
     configure(spark)
-    eng = engineer_features(base_txns(spark, data_dir))
+    eng = engineer_features(base_txns(spark, data_dir, *RAW_INPUTS))
     splits = split_labels(txn_scores(spark, data_dir)).select("txn_id", "split", "fold")
     rows = MD.model_input(eng).where(F.col("label").isNotNull()).join(splits, "txn_id")
     return materialize(rows, "training-table")
@@ -264,37 +268,42 @@ def random_search(spark: SparkSession, data_dir: str, n_iter: int = 5, seed: int
     return _grid_rows(spark, est, grid, cv_model)
 
 
-def _filled_train(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Train, validation and test rows with numeric features filled from training medians."""
-    from txnrisk.plans.stages import FillImputer
+#: What oversampling works on: amounts and counts as logarithms, all else as codes.
+LOGS = {"amount_log": "amount", "velocity_last_24h_log": "velocity_last_24h", "city_population_log": "city_population"}
+CODES = {"customer_age": (B.AGE_BINS, B.AGE_CODES), "transaction_hour": (B.HOUR_BINS, B.HOUR_CODES),
+         "distance_to_merchant": (B.DISTANCE_BINS, B.DISTANCE_CODES)}
+CODED = [*[f"{c}_binned" for c in CODES], "day_of_week", "is_weekend", "location_mismatch", "foreign_transaction"]
+TEXT_CODES = ["merchant_category", "gender"]
 
+
+def _coded_rows(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Rows of each split as logarithms and codes, numbers filled from training medians."""
     rows = training_table(spark, data_dir)
-    train = rows.where(F.col("split") == "train")
-    fill = FillImputer(inputCols=MD.NUMERIC_FEATURES, strategy="median_approx").fit(train)
-    return (fill.transform(train), fill.transform(rows.where(F.col("split") == "validation")),
-            fill.transform(rows.where(F.col("split") == "test")))
+    fill = FillImputer(inputCols=MD.NUMERIC_FEATURES, strategy="median_approx", emptyFill=0.0).fit(
+        rows.where(F.col("split") == "train"))
+    # Refunds of more than 1 have no logarithm and count as 0.
+    logs = {log: F.coalesce(C.log1p_guarded(F.col(c)), F.lit(0.0)) for log, c in LOGS.items()}
+    codes = {f"{c}_binned": B.ordinal_expr(B.bin_expr(c, bins), names).cast("double") for c, (bins, names) in CODES.items()}
+    coded = fill.transform(rows).withColumns(logs | codes)
+    coded = materialize(coded.select("txn_id", "split", *LOGS, *CODED, *TEXT_CODES, "label"), "coded-rows")
+    return {split: coded.where(F.col("split") == split).drop("split") for split in ("train", "validation", "test")}
 
 
 def oversample_smotenc(spark: SparkSession, data_dir: str, ratio: float = 0.1, seed: int = MD.SEED) -> DataFrame:
     """Training rows plus SMOTE-NC positives until positives are a tenth of negatives."""
-    from txnrisk.operators.smote import smote_nc
-
-    train, _, _ = _filled_train(spark, data_dir)
-    train = train.select("txn_id", *MD.NUMERIC_FEATURES, "merchant_category", "gender", "label")
-    out = smote_nc(train, MD.NUMERIC_FEATURES, ["merchant_category", "gender"], "label", "txn_id", ratio, 5, seed)
-    return out.select("txn_id", "synthetic", "label", *MD.NUMERIC_FEATURES, "merchant_category", "gender")
+    train = _coded_rows(spark, data_dir)["train"]
+    return smote_nc(train, list(LOGS), [*CODED, *TEXT_CODES], "label", "txn_id", ratio, seed=seed).select(
+        "txn_id", "synthetic", "label", *LOGS, *CODED, *TEXT_CODES)
 
 
 def compare_imbalance(spark: SparkSession, data_dir: str, seed: int = MD.SEED) -> DataFrame:
     """Class weighting vs SMOTE-NC vs SMOTE-NC with a validation-tuned threshold, on one test set."""
-    from txnrisk.operators.smote import smote_nc
-
-    train, val, test = _filled_train(spark, data_dir)
-    cols = ["txn_id", *MD.NUMERIC_FEATURES, "merchant_category", "gender", "label"]
-    weighted = MD.fit(with_class_weight(train.select(*cols), "label", "weight"), "gbt", "weight")
-    smoted = smote_nc(train.select(*cols), MD.NUMERIC_FEATURES, ["merchant_category", "gender"], "label",
-                      "txn_id", 0.1, 5, seed).drop("synthetic").withColumn("txn_id", F.coalesce("txn_id", F.lit(-1)))
-    oversampled = MD.fit(smoted, "gbt")
+    rows = _coded_rows(spark, data_dir)
+    train, val, test = rows["train"], rows["validation"], rows["test"]
+    numeric = [*LOGS, *CODED]
+    weighted = MD.fit(with_class_weight(train, "label", "weight"), "gbt", "weight", numeric)
+    smoted = smote_nc(train, list(LOGS), [*CODED, *TEXT_CODES], "label", "txn_id", seed=seed)
+    oversampled = MD.fit(materialize(smoted, "oversampled"), "gbt", numeric=numeric)
     sweep = M.f1_sweep(MD.fraud_probability(oversampled, val).withColumn("_g", F.lit(1)), ["_g"], 100,
                        "probability", "label")
     tuned = float(sweep.where("is_best").first()["threshold"])

@@ -11,7 +11,7 @@ from txnrisk.jobs import sql as S
 from txnrisk.operators import binning as B
 from txnrisk.operators import encoding as E
 from txnrisk.operators import outliers as O
-from txnrisk.plans.features import row_features
+from txnrisk.plans.features import ROW_INPUTS, row_features
 from txnrisk.plans.stages import ColumnMinMaxScaler, ColumnStandardScaler
 from txnrisk.session import configure, work_dir
 from txnrisk.sources.tables import base_txns, split_labels, txn_scores
@@ -19,13 +19,13 @@ from txnrisk.sources.tables import base_txns, split_labels, txn_scores
 OUTLIER_COLUMNS = ["amount", "distance", "age"]
 
 
-def _base(spark: SparkSession, data_dir: str) -> DataFrame:
+def _base(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     configure(spark)
-    return base_txns(spark, data_dir)
+    return base_txns(spark, data_dir, *columns)
 
 
 def _outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = row_features(_base(spark, data_dir))
+    feats = row_features(_base(spark, data_dir, *ROW_INPUTS))
     return feats.select(
         "txn_id",
         "amount",
@@ -141,7 +141,7 @@ OUTLIER_REPORT_SQL = _report_sql()
 
 def bin_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age groups Youth, Young-Adult, Middle-Aged, Senior."""
-    f = row_features(_base(spark, data_dir))
+    f = row_features(_base(spark, data_dir, *ROW_INPUTS))
     return f.select("txn_id", B.bin_expr("customer_age", B.AGE_BINS).alias("customer_age_binned"))
 
 
@@ -155,7 +155,7 @@ FROM feats2
 
 def bin_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time-of-day groups Night, Morning, Afternoon, Evening."""
-    f = row_features(_base(spark, data_dir))
+    f = row_features(_base(spark, data_dir, *ROW_INPUTS))
     return f.select("txn_id", B.bin_expr("transaction_hour", B.HOUR_BINS).alias("transaction_hour_binned"))
 
 
@@ -169,7 +169,7 @@ FROM feats2
 
 def bin_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance groups Close, Moderate, Far."""
-    f = row_features(_base(spark, data_dir))
+    f = row_features(_base(spark, data_dir, *ROW_INPUTS))
     return f.select(
         "txn_id", B.bin_expr("distance_to_merchant", B.DISTANCE_BINS).alias("distance_to_merchant_binned")
     )
@@ -185,7 +185,7 @@ FROM feats2
 
 def bin_custom(spark: SparkSession, data_dir: str) -> DataFrame:
     """User-defined bins on a numeric column; here amount bands."""
-    base = _base(spark, data_dir)
+    base = _base(spark, data_dir, "amt")
     return base.select("txn_id", B.bin_expr(C.nan_to_null("amt"), B.AMOUNT_BANDS).alias("amt_binned"))
 
 
@@ -199,7 +199,7 @@ FROM r
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency-ordered indexes of normalised category and gender; missing gets the size."""
-    rows = _base(spark, data_dir).select(
+    rows = _base(spark, data_dir, "category", "gender").select(
         "txn_id", E.normalized_category("category").alias("cat"), E.normalized_gender("gender").alias("gen")
     )
     cats, gens = E.fit_vocabulary(rows, "cat"), E.fit_vocabulary(rows, "gen")
@@ -224,7 +224,7 @@ FROM n LEFT JOIN vc USING (cat) LEFT JOIN vg USING (gen)
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One 0/1 column per category label and gender; unknown or missing is all zeros."""
-    base = _base(spark, data_dir)
+    base = _base(spark, data_dir, "category", "gender")
     return base.select(
         "txn_id",
         *E.one_hot_columns(E.normalized_category("category"), C.CATEGORIES, "merchant_category"),
@@ -243,7 +243,7 @@ FROM n
 
 def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered integer codes of the age, hour and distance groups."""
-    f = row_features(_base(spark, data_dir))
+    f = row_features(_base(spark, data_dir, *ROW_INPUTS))
     return f.select(
         "txn_id",
         B.ordinal_expr(B.bin_expr("customer_age", B.AGE_BINS), B.AGE_CODES).alias("customer_age_binned"),
@@ -268,7 +268,7 @@ FROM feats2
 
 def scale_standard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log amount and log population standardised by mean and sample std."""
-    base = _base(spark, data_dir)
+    base = _base(spark, data_dir, "amt", "city_pop")
     rows = base.select(
         "txn_id",
         C.log1p_guarded(C.nan_to_null("amt")).alias("amount_log"),
@@ -290,7 +290,7 @@ SELECT txn_id, {_STD.format(i=1)} AS amount_log, {_STD.format(i=2)} AS city_popu
 
 def scale_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount and population rescaled to [0, 1] by column minimum and maximum."""
-    rows = _base(spark, data_dir).select("txn_id", C.nan_to_null("amt").alias("amt"), "city_pop")
+    rows = _base(spark, data_dir, "amt", "city_pop").select("txn_id", C.nan_to_null("amt").alias("amt"), "city_pop")
     model = ColumnMinMaxScaler(inputCols=["amt", "city_pop"]).fit(rows)
     return model.transform(rows)
 
@@ -306,7 +306,7 @@ SELECT txn_id, {_MM.format(i=1)} AS amt, {_MM.format(i=2)} AS city_pop FROM r, s
 
 def apply_saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit scaler and vocabulary on training rows, save, reload, apply to every row."""
-    base = _base(spark, data_dir)
+    base = _base(spark, data_dir, "amt", "category")
     splits = split_labels(txn_scores(spark, data_dir)).select("txn_id", "split")
     rows = base.select(
         "txn_id",
@@ -315,15 +315,12 @@ def apply_saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
     ).join(splits, "txn_id", "left")
     train = rows.where(F.col("split") == "train")
     scaler = ColumnStandardScaler(inputCols=["amount_log"]).fit(train)
-    vocab = E.indexer("cat", E.fit_vocabulary(train, "cat"), "category_index")
-    path = f"{work_dir(spark, 'prep-state')}/pipeline"
-    PipelineModel(stages=[scaler, vocab]).write().overwrite().save(path)
-    loaded = PipelineModel.load(path)
-    return loaded.transform(rows).select(
-        "txn_id",
-        F.col("amount_log").alias("amount_log_scaled"),
-        F.col("category_index").cast("int").alias("category_index"),
-    )
+    root = work_dir(spark, "prep-state")
+    PipelineModel(stages=[scaler]).write().overwrite().save(f"{root}/pipeline")
+    E.fit_vocabulary(train, "cat").write.parquet(f"{root}/categories")
+    scaled = PipelineModel.load(f"{root}/pipeline").transform(rows)
+    return E.index_column(scaled, "cat", spark.read.parquet(f"{root}/categories"), "category_index").select(
+        "txn_id", F.col("amount_log").alias("amount_log_scaled"), "category_index")
 
 
 APPLY_SAVED_STATE_SQL = f"""
@@ -350,7 +347,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    rows = _base(spark, data_dir).where(F.col("is_fraud").isNotNull()).select(
+    rows = _base(spark, data_dir, "amt", "city_pop", "lat", "long", "merch_lat", "merch_long", "unix_time", "is_fraud").where(F.col("is_fraud").isNotNull()).select(
         "txn_id", *[F.col(c).cast("double").alias(c) for c in ASSEMBLED if c != "amount"],
         C.nan_to_null("amt").alias("amount"), F.col("is_fraud").alias("label"),
     )

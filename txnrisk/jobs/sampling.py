@@ -17,13 +17,13 @@ from txnrisk.sources.tables import base_txns, card_txns, split_labels, txn_score
 SEED = 42
 
 
-def _base(spark: SparkSession, data_dir: str) -> DataFrame:
+def _base(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     configure(spark)
-    return base_txns(spark, data_dir)
+    return base_txns(spark, data_dir, *columns)
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _base(spark, data_dir).where(F.col("is_fraud").isNotNull())
+    return _base(spark, data_dir, "is_fraud").where(F.col("is_fraud").isNotNull())
 
 
 def _train_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,12 +33,12 @@ def _train_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_rows(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = SEED) -> DataFrame:
     """Exactly min(n, rows) base transactions, seeded and partition-independent."""
-    return R.sample_n(_base(spark, data_dir), n, "txn_id", seed).select("txn_id", "cc_num")
+    return R.sample_n(_base(spark, data_dir, "cc_num"), n, "txn_id", seed).select("txn_id", "cc_num")
 
 
 def split_random(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Independent 80/20 train/test assignment of every base transaction."""
-    return R.split_random(_base(spark, data_dir), 0.2, "txn_id", seed).select("txn_id", "split")
+    return R.split_random(_base(spark, data_dir, "txn_id"), 0.2, "txn_id", seed).select("txn_id", "split")
 
 
 def split_stratified(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

@@ -177,15 +177,12 @@ def impute_by_lookup(
     need a value are resolved; the answers are joined back, so row counts are
     preserved and present values are never changed.
     """
-    need = missing if missing is not None else missing_text(target)
+    need = F.coalesce(missing, F.lit(False)) if missing is not None else missing_text(target)
     keys = df.where(need & F.col(key).isNotNull()).select(key).distinct()
     answers = resolver(keys).select(key, "_answer").dropDuplicates([key])
-    return (
-        df.join(answers, key, "left")
-        .withColumn(target, F.when(need, F.col("_answer")).otherwise(F.col(target)))
-        .drop("_answer")
-        .select(*df.columns)
-    )
+    # Only rows without a value meet the answers; the others stay where they are.
+    filled = df.where(need).join(answers, key, "left").withColumn(target, F.col("_answer")).select(*df.columns)
+    return df.where(~need).unionByName(filled)
 
 
 def table_resolver(table: DataFrame, table_key: str, table_value: str, key: str) -> Callable[[DataFrame], DataFrame]:

@@ -1,19 +1,16 @@
 """Category vocabularies, indexes, one-hot and ordinal codes.
 
-A vocabulary is fitted with a distributed count per value; only the
-distinct values (checked against ``max_size``) reach the driver, where they
-become an MLlib ``StringIndexerModel`` that is saved with the pipeline.
+A vocabulary is a table of values and indexes of any size. It is saved as such
+beside a pipeline and joined to the rows; Spark broadcasts it while it is small.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions import columns as C
-
-MAX_VOCABULARY = 100_000
+from txnrisk.operators.ordering import number_rows
 
 
 def present_text(c: str | Column) -> Column:
@@ -30,22 +27,18 @@ def normalized_gender(c: str = "gender") -> Column:
     return present_text(C.normalize_gender(c))
 
 
-def fit_vocabulary(df: DataFrame, c: str, max_size: int = MAX_VOCABULARY) -> list[str]:
-    """Distinct present values ordered by row count descending, then value ascending."""
-    counts = df.where(F.col(c).isNotNull()).groupBy(c).count()
-    top = counts.orderBy(F.desc("count"), F.asc(c)).limit(max_size + 1).collect()
-    if len(top) > max_size:
-        raise ValueError(f"column {c} has more than {max_size} distinct values; not a category")
-    return [r[c] for r in top]
-
-
-def indexer(c: str, labels: list[str], output: str) -> StringIndexerModel:
-    """Index = vocabulary position; missing and unseen values get ``len(labels)``."""
-    return StringIndexerModel.from_labels(labels, inputCol=c, outputCol=output, handleInvalid="keep")
+def fit_vocabulary(df: DataFrame, c: str) -> DataFrame:
+    """The present values of ``c`` with their ``index``: by row count descending, then by value."""
+    counts = df.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+    return number_rows(counts, F.desc("rows"), "value", name="index").select("value", "index")
 
 
-def index_column(df: DataFrame, c: str, labels: list[str], output: str) -> DataFrame:
-    return indexer(c, labels, output).transform(df).withColumn(output, F.col(output).cast("int"))
+def index_column(df: DataFrame, c: str, vocabulary: DataFrame, output: str) -> DataFrame:
+    """Index of each value; missing and unseen values get the size of the vocabulary."""
+    size = vocabulary.agg(F.count(F.lit(1)).alias("_size"))
+    known = vocabulary.select(F.col("value").alias("_value"), F.col("index").alias("_index"))
+    found = df.join(known, F.col(c) == F.col("_value"), "left").crossJoin(F.broadcast(size))
+    return found.withColumn(output, F.coalesce("_index", "_size").cast("int")).drop("_value", "_index", "_size")
 
 
 def one_hot_columns(c: str | Column, labels: list[str], prefix: str) -> list[Column]:

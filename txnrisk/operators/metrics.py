@@ -9,8 +9,8 @@ running window per model would put a whole model on one task, so
 ``score_table`` works in two levels: rows are first counted per distinct
 score; the distinct scores fall into buckets cut at their approximate
 quantiles, whose small totals get prefix sums per group, and the running sums
-inside each bucket finish the job. The largest task holds about 1/256 of a
-group's distinct scores.
+inside each bucket finish the job. The number of buckets follows the number of
+distinct scores, so the largest task stays the same size.
 """
 
 from __future__ import annotations
@@ -21,8 +21,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import safe_ratio
+from txnrisk.session import materialize
 
-SCORE_BUCKETS = 256
+#: Distinct scores that share a bucket on average.
+SCORES_PER_BUCKET = 50_000
 
 
 def _g(group: Sequence[str]) -> list[str]:
@@ -61,7 +63,7 @@ def binary_metrics(df: DataFrame, group: Sequence[str], threshold: float = 0.5,
 
 
 def score_table(df: DataFrame, group: Sequence[str], score: str = "score", label: str = "label",
-                buckets: int = SCORE_BUCKETS) -> DataFrame:
+                scores_per_bucket: int = SCORES_PER_BUCKET) -> DataFrame:
     """One row per group and distinct score.
 
     Columns: group, ``score``, ``pos``/``neg`` (rows at this score),
@@ -72,6 +74,8 @@ def score_table(df: DataFrame, group: Sequence[str], score: str = "score", label
     counts = df.groupBy(*g, F.col(score).alias("score")).agg(
         F.count_if(y).alias("pos"), F.count_if(~y).alias("neg")
     )
+    counts = materialize(counts, "score-counts")
+    buckets = counts.count() // scores_per_bucket + 2
     # Buckets are cut at approximate quantiles of each group's distinct scores, so
     # scores crowded near 0 still spread over all buckets. One small row per group.
     cuts = [i / buckets for i in range(1, buckets)]
@@ -116,6 +120,24 @@ def roc_auc(table: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
+def table_metrics(table: DataFrame, group: Sequence[str], threshold: float = 0.5) -> DataFrame:
+    """Confusion counts and rates per group at one threshold, from a score table."""
+    above = F.col("score") >= threshold
+    cells = {"tn": (~above, "neg"), "fp": (above, "neg"), "fn": (~above, "pos"), "tp": (above, "pos")}
+    cm = table.groupBy(*_g(group)).agg(*[F.sum(F.when(side, F.col(c)).otherwise(0)).alias(k) for k, (side, c) in cells.items()])
+    r = rates(F.col("tn"), F.col("fp"), F.col("fn"), F.col("tp"))
+    return cm.select(*_g(group), *cells, *[v.alias(k) for k, v in r.items()])
+
+
+def largest_gap(table: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group the largest distance between the distributions of positive and negative rows.
+
+    That is the two-sample Kolmogorov-Smirnov statistic, null when a side has no rows.
+    """
+    shares = [F.try_divide((F.col(f"{c}_below") + F.col(c)).cast("double"), F.col(t)) for c, t in (("pos", "P"), ("neg", "N"))]
+    return table.groupBy(*_g(group)).agg(F.max(F.abs(shares[0] - shares[1])).alias("gap"))
+
+
 def pr_curve(table: DataFrame, group: Sequence[str]) -> DataFrame:
     """Precision and recall at every distinct score as threshold."""
     tp = F.col("P") - F.col("pos_below")

@@ -1,10 +1,12 @@
-"""Global row numbers in a two-part order without one task holding every row."""
+"""Global row numbers without one task holding every row."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.session import materialize
+
 
 def global_row_number(df: DataFrame, major: str, minor: str, block: int = 4096) -> DataFrame:
     """Adds ``row_number`` (from 0) in ``(major, minor)`` order; ``minor`` is numeric.
@@ -30,3 +32,21 @@ def global_row_number(df: DataFrame, major: str, minor: str, block: int = 4096)
         .withColumn("row_number", F.col("_moff") + F.col("_boff") + F.row_number().over(inside) - 1)
         .drop("_blk", "_boff", "_moff")
     )
+
+
+def number_rows(df: DataFrame, *order: Column | str, name: str = "row_number") -> DataFrame:
+    """Adds the position of each row (from 0) in ``order``, which should leave no ties.
+
+    The rows are sorted into ranges by Spark and written once, each with its place
+    in its range. What is left is the number of rows in earlier ranges: one small
+    row per range.
+    """
+    placed = materialize(df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()), "ordered-rows")
+    # The upper bits of the id are the range, the lower 33 the place in it.
+    placed = placed.withColumn("_range", F.shiftright("_place", 33))
+    sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    place = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.join(F.broadcast(before), "_range").withColumn(name, F.col("_before") + place).drop(
+        "_range", "_place", "_before")

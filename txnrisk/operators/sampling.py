@@ -17,15 +17,16 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.hashing import uniform
 
-RANK_BUCKETS = 1024
+#: Rows that share a bucket of draws on average; the number of buckets follows the table.
+ROWS_PER_BUCKET = 100_000
 
 
 def bucketed_rank(df: DataFrame, group: Sequence[str], u: str, key: str,
-                  buckets: int = RANK_BUCKETS) -> DataFrame:
+                  rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Adds ``_rank`` (0-based position by ``(u, key)`` inside the group) and ``_size``."""
     g = list(group)
-    b = F.least(F.floor(F.col(u) * buckets), F.lit(buckets - 1)).cast("int")
-    rows = df.withColumn("_rb", b)
+    buckets = df.agg((F.floor(F.count(F.lit(1)) / rows_per_bucket) + 1).alias("_buckets"))
+    rows = df.crossJoin(F.broadcast(buckets)).withColumn("_rb", F.floor(F.col(u) * F.col("_buckets"))).drop("_buckets")
     totals = rows.groupBy(*g, "_rb").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*g).orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

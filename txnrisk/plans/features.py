@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from txnrisk.functions import columns as C
 from txnrisk.operators.history import card_history
 
+#: Columns of the raw export that the row-local features read, and those of the whole table.
+ROW_INPUTS = ["trans_date_trans_time", "dob", "amt", "lat", "long", "merch_lat", "merch_long"]
+RAW_INPUTS = [*ROW_INPUTS, "cc_num", "unix_time", "category", "gender", "city_pop", "is_fraud"]
+
 ENGINEERED_COLUMNS = [
     "txn_id",
     "cc_num",

@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -62,7 +63,7 @@ def model_input(engineered: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     hour = F.col("transaction_hour")
     engineered = engineered.withColumn(
-        "night_transaction", F.when(hour.isNotNull(), ((hour >= 22) | (hour <= 6)).cast("int"))
+        "night_transaction", F.when(hour.isNotNull(), C.night_transaction(hour))
     )
     return engineered.select(
         "txn_id",
@@ -75,13 +76,17 @@ def model_input(engineered: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def preparation_stages(handle_invalid: str = "skip") -> list:
-    """Fill (fitted on the rows the pipeline is fitted on), one-hot, assemble."""
+def preparation_stages(numeric: list[str] = NUMERIC_FEATURES) -> list:
+    """Fill (fitted on the rows the pipeline is fitted on), one-hot, assemble.
+
+    A feature that training rows never have is filled with 0, so a fitted pipeline
+    scores every row.
+    """
     return [
-        FillImputer(inputCols=NUMERIC_FEATURES, strategy="median_approx"),
+        FillImputer(inputCols=numeric, strategy="median_approx", emptyFill=0.0),
         FixedOneHot(inputCol="merchant_category", labels=C.CATEGORIES, prefix="merchant_category", dropInput=False),
         FixedOneHot(inputCol="gender", labels=C.GENDERS, prefix="gender", dropInput=False),
-        VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid=handle_invalid),
+        VectorAssembler(inputCols=[*numeric, *CATEGORY_FEATURES, *GENDER_FEATURES], outputCol="features"),
     ]
 
 
@@ -115,9 +120,10 @@ def classifier(model_type: str, weight_col: str | None = None, **params):
     return est
 
 
-def fit(train: DataFrame, model_type: str, weight_col: str | None = None, **params) -> PipelineModel:
+def fit(train: DataFrame, model_type: str, weight_col: str | None = None, numeric: list[str] = NUMERIC_FEATURES,
+        **params) -> PipelineModel:
     """Fit preparation and classifier on ``train`` (model input rows with a label)."""
-    stages = preparation_stages() + [classifier(model_type, weight_col, **params)]
+    stages = preparation_stages(numeric) + [classifier(model_type, weight_col, **params)]
     return Pipeline(stages=stages).fit(train)
 
 
@@ -159,6 +165,16 @@ def save(spark: SparkSession, model: PipelineModel, path: str, decision: float =
     policy.coalesce(1).write.mode("overwrite").parquet(f"{path}/policy")
 
 
+def is_saved(spark: SparkSession, path: str) -> bool:
+    """Whether a model was saved under ``path``; its policy is written last."""
+    try:
+        return not spark.read.schema(POLICY_SCHEMA).parquet(f"{path}/policy").isEmpty()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 def load(spark: SparkSession, path: str) -> tuple[PipelineModel, dict]:
     """The saved pipeline and its policy as a dict (thresholds default to 0.5 and 0.2)."""
     model = PipelineModel.load(f"{path}/model")

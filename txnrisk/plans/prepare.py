@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions import columns as C
+from txnrisk.operators import binning as B
 from txnrisk.operators.sampling import split_stratified
 from txnrisk.plans.features import engineer_features
 from txnrisk.plans.stages import ColumnStandardScaler, FillImputer, FixedOneHot, SigmaCapper
@@ -49,20 +50,27 @@ _LOGS = """SELECT *,
   CASE WHEN city_population > -1 THEN ln(1 + city_population) END AS city_population_log
 FROM __THIS__"""
 
-# Age, hour and distance groups as ordinal codes (Youth 0 .. Senior 3; Morning 0,
-# Afternoon 1, Evening 2, Night 3; Close 0, Moderate 1, Far 2).
-_BINS = """SELECT *,
-  CASE WHEN customer_age < 30 THEN 0 WHEN customer_age < 45 THEN 1 WHEN customer_age < 65 THEN 2
-       WHEN customer_age IS NOT NULL THEN 3 END AS customer_age_binned,
-  CASE WHEN transaction_hour >= 22 OR transaction_hour < 6 THEN 3 WHEN transaction_hour < 12 THEN 0
-       WHEN transaction_hour < 17 THEN 1 WHEN transaction_hour IS NOT NULL THEN 2 END AS transaction_hour_binned,
-  CASE WHEN distance_to_merchant < 10 THEN 0 WHEN distance_to_merchant < 80 THEN 1
-       WHEN distance_to_merchant IS NOT NULL THEN 2 END AS distance_to_merchant_binned
-FROM __THIS__"""
+
+def _codes(source: str, bins: list[B.Bin], codes: dict[str, int]) -> str:
+    """SQL text of the ordinal code of a bin, as a saved pipeline needs it."""
+    cases = []
+    for name, low, high in bins:
+        limits = [f"{source} >= {low}"] if low != float("-inf") else []
+        limits += [f"{source} < {high}"] if high is not None else []
+        cases.append(f"WHEN {' AND '.join(limits)} THEN {codes[name]}")
+    return f"CASE {' '.join(cases)} END AS {source}_binned"
+
+
+_BINS = "SELECT *, " + ", ".join([
+    _codes("customer_age", B.AGE_BINS, B.AGE_CODES),
+    _codes("transaction_hour", B.HOUR_BINS, B.HOUR_CODES),
+    _codes("distance_to_merchant", B.DISTANCE_BINS, B.DISTANCE_CODES),
+]) + " FROM __THIS__"
 
 
-def preparation_pipeline() -> Pipeline:
-    return Pipeline(stages=[
+def preparation_pipeline(stages: list | None = None) -> Pipeline:
+    """The given stages in order, or those of the 29-feature matrix."""
+    return Pipeline(stages=stages or [
         FillImputer(inputCols=MEDIAN_COLUMNS, strategy="median_approx"),
         FillImputer(inputCols=MODE_COLUMNS, strategy="mode"),
         SQLTransformer(statement=_LOGS),
@@ -86,9 +94,9 @@ def engineered_with_split(base: DataFrame, seed: int = 42) -> DataFrame:
     return split_stratified(eng, "is_fraud", 0.2, "txn_id", seed)
 
 
-def fit_preparation(rows: DataFrame) -> PipelineModel:
+def fit_preparation(rows: DataFrame, stages: list | None = None) -> PipelineModel:
     """Fit on the training rows only."""
-    return preparation_pipeline().fit(rows.where(F.col("split") == "train"))
+    return preparation_pipeline(stages).fit(rows.where(F.col("split") == "train"))
 
 
 def model_matrix(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -144,14 +144,17 @@ class FillImputer(Estimator, _HasInputCols, DefaultParamsReadable, DefaultParams
 
     Missing is null, NaN in float columns, and blank text. The mode is the most
     frequent present value, the smallest on ties. Integer columns keep their
-    type (a mean is truncated).
+    type (a mean is truncated). A column without any present value stays as it
+    is, or takes ``emptyFill`` when that is set.
     """
 
+    emptyFill = Param(Params._dummy(), "emptyFill", "value for a column without present values", TypeConverters.toFloat)
+
     strategy = Param(Params._dummy(), "strategy", "mean, median, median_approx or mode",
                      TypeConverters.toString)
 
     @keyword_only
-    def __init__(self, *, inputCols=None, strategy="median"):
+    def __init__(self, *, inputCols=None, strategy="median", emptyFill=None):
         super().__init__()
         self._setDefault(strategy="median")
         self._set(**self._input_kwargs)
@@ -179,6 +182,8 @@ class FillImputer(Estimator, _HasInputCols, DefaultParamsReadable, DefaultParams
             else:
                 row = present.agg(*aggs).first()
             fills = list(row)
+        if self.isSet(self.emptyFill):
+            fills = [self.getOrDefault(self.emptyFill) if v is None else v for v in fills]
         return FillImputerModel(inputCols=cols, fills=[json.dumps(v) for v in fills])
 
 

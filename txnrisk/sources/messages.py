@@ -96,8 +96,8 @@ def decode_decisions(messages: DataFrame) -> DataFrame:
 
     Adds ``is_prediction`` (the value is a JSON object with a ``prediction``
     object), ``event_id``, ``txn_id``, ``label``, ``category``, ``amt``,
-    ``msg_cc_num``, ``prediction``, ``status``, ``action``, ``probability`` and
-    ``latency_ms``.
+    ``msg_cc_num``, ``prediction``, ``status``, ``action``, ``probability``,
+    ``latency_ms``, ``processed_at`` and ``transaction_time``, the last two as texts.
     """
     top = text_map("value")
     out = messages.withColumn("_top", top)
@@ -118,6 +118,8 @@ def decode_decisions(messages: DataFrame) -> DataFrame:
         field(F.col("_pred"), "Action").alias("action"),
         field(F.col("_pred"), "Probability", "double").alias("probability"),
         field(F.col("_top"), "inference_time_ms", "double").alias("latency_ms"),
+        field(F.col("_top"), "processed_at").alias("processed_at"),
+        field(F.col("_orig"), "trans_date_trans_time").alias("transaction_time"),
     ).drop("_top", "_pred", "_orig")
 
 

@@ -74,13 +74,20 @@ def card_txns(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "card_txns")
 
 
-def base_rows(txns: DataFrame) -> DataFrame:
-    """Identical rows of the export kept once (they always share ``txn_id``)."""
-    return txns.dropDuplicates(["txn_id"])
+def base_rows(txns: DataFrame, *columns: str) -> DataFrame:
+    """Identical rows of the export kept once, with ``txn_id`` and the named columns (all if none are named).
+
+    Only identical rows share a ``txn_id``, so the named columns are selected first
+    and their distinct rows are the same transactions. That is a hash aggregation
+    over a narrow row, while a de-duplication by key has to sort whole rows.
+    """
+    if columns:
+        txns = txns.select("txn_id", *[c for c in dict.fromkeys(columns) if c != "txn_id"])
+    return txns.distinct()
 
 
-def base_txns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return base_rows(card_txns(spark, data_dir))
+def base_txns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return base_rows(card_txns(spark, data_dir), *columns)
 
 
 def txn_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,24 @@
 """24-hour card velocity on a stream with keyed state.
 
-Range windows are not available on streams, so each card keeps the event
-seconds it has seen in ``applyInPandasWithState``. In every micro-batch a
-card's new events are taken in (partition, offset) order: each is counted
-against the held seconds in ``[t - window, t - 1]`` and then added. For
-events that arrive in order this equals the batch definition; a late event
-is scored on the history already held and earlier outputs are not revised.
-Held seconds older than the card's newest second minus ``window + lateness``
-are dropped, which bounds the state; an event later than ``lateness`` may
-then be undercounted.
+Range windows are not available on streams, so the seconds of a card's events are
+kept in ``applyInPandasWithState``. Time is cut into spans as long as the window.
+An event is counted in its own span, and its second is also kept in the next one,
+so every window lies within one span's state. A busy card is thereby spread over
+many small states, and none is ever cut short: an event may come at any later time.
+
+In every micro-batch a card's new events are taken in (partition, offset) order.
+For events that arrive in order the result equals the batch definition; a late
+event is scored on the history already held, and earlier outputs are not revised.
 """
 
 from __future__ import annotations
 
+import bisect
 from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -24,41 +27,43 @@ VELOCITY = "velocity_last_24h"
 STATE_SCHEMA = "times array<bigint>"
 
 
-def _velocity_fn(card: str, time_col: str, window: int, lateness: int, columns: list[str]):
-    def fn(key, batches: Iterator, state: GroupState):
-        import bisect
-
-        import pandas as pd
-
-        held = sorted(state.get[0]) if state.exists else []
-        pdf = pd.concat(list(batches)).sort_values(["partition", "offset"])
+def _velocity_fn(time_col: str, window: int, columns: list[str]):
+    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held = list(state.get[0]) if state.exists else []
+        known = len(held)
+        rows = pd.concat(list(batches)).sort_values(["partition", "offset"])
         velocities = []
-        for t in pdf[time_col].astype("int64"):
-            lo = bisect.bisect_left(held, t - window)
-            hi = bisect.bisect_left(held, t)
-            velocities.append(hi - lo)
-            bisect.insort(held, int(t))
-        if held:
-            floor = held[-1] - window - lateness
-            held = held[bisect.bisect_left(held, floor):]
-        state.update((held,))
-        out = pdf[columns].copy()
-        out[VELOCITY] = velocities
-        yield out
+        for t, own in zip(rows[time_col], rows["_own"], strict=True):
+            if key[0] is None or pd.isna(t):
+                velocities.append(None)
+                continue
+            t = int(t)
+            velocities.append(bisect.bisect_left(held, t) - bisect.bisect_left(held, t - window) if own else None)
+            bisect.insort(held, t)
+        if len(held) > known:
+            state.update((held,))
+        out = rows[columns].copy()
+        out[VELOCITY] = pd.array(velocities, dtype="Int64")
+        own_rows = rows["_own"].astype(bool)
+        if own_rows.any():
+            yield out[own_rows]
 
     return fn
 
 
 def with_stream_velocity(events: DataFrame, card: str = "cc_num", time_col: str = "unix_time",
-                         window: int = DAY, lateness: int = 7 * DAY) -> DataFrame:
-    """``events`` plus ``velocity_last_24h`` from per-card state.
+                         window: int = DAY) -> DataFrame:
+    """``events`` plus ``velocity_last_24h`` from per-card state; null without a card or time.
 
-    Rows need non-null card and time and ``partition`` / ``offset`` columns
-    giving the arrival order; every other column passes through unchanged.
+    ``partition`` and ``offset`` give the order of arrival. Every other column
+    passes through unchanged.
     """
     columns = [c for c in events.columns if c != VELOCITY]
     schema = StructType([f for f in events.schema.fields if f.name != VELOCITY] + [StructField(VELOCITY, LongType())])
-    return events.groupBy(card).applyInPandasWithState(
-        _velocity_fn(card, time_col, window, lateness, columns), schema, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout,
-    )
+    span = F.floor(F.col(time_col) / window)
+    placed = F.when(F.col(card).isNotNull() & F.col(time_col).isNotNull(), F.array(span, span + 1))
+    # Events without a card or time need no state; their offsets spread them over the tasks.
+    placed = F.coalesce(placed, F.array(F.col("offset")))
+    spread = events.select(*columns, F.posexplode(placed).alias("_copy", "_span")).withColumn("_own", F.col("_copy") == 0)
+    return spread.groupBy(card, "_span").applyInPandasWithState(
+        _velocity_fn(time_col, window, columns), schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
