@@ -61,3 +61,20 @@ def test_scan_reads_only_needed_columns(spark, sf_dir):
 
     plan = features.haversine_distance(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema" in plan and "merchant" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_identical_rows_are_removed_without_sorting(spark, sf_dir):
+    from txnrisk.jobs import features
+
+    assert "SortAggregate" not in _plan(features.engineer_features(spark, sf_dir))
+
+
+def test_ranks_and_vocabularies_agree_over_many_buckets(spark):
+    from txnrisk.operators.encoding import fit_vocabulary, index_column
+    from txnrisk.operators.sampling import bucketed_rank
+
+    df = spark.range(3000).select("id", (F.col("id") / 3000).alias("u"), F.format_string("v%05d", "id").alias("v"))
+    ranked = bucketed_rank(df, [], "u", "id", rows_per_bucket=100)
+    assert ranked.where("_rank <> id").isEmpty() and ranked.count() == 3000
+    indexed = index_column(df, "v", fit_vocabulary(df.where("id < 2000"), "v"), "code")
+    assert indexed.where("code <> least(id, 2000)").isEmpty() and indexed.count() == 3000

@@ -24,13 +24,34 @@ def test_smote_reaches_the_ratio_and_stays_inside_the_positives(spark, sf_dir):
     assert positives + counts.get((True, 1.0), 0) == int(0.1 * negatives)
     real = out.where("NOT synthetic AND label = 1")
     fake = out.where("synthetic")
-    for c in ("amount", "distance_to_merchant", "customer_age", "city_population"):
+    for c in MO.LOGS:
         lo, hi = real.agg(F.min(c), F.max(c)).first()
         flo, fhi = fake.agg(F.min(c), F.max(c)).first()
         assert lo - 1e-9 <= flo and fhi <= hi + 1e-9
-    labels = {r.merchant_category for r in fake.select("merchant_category").distinct().collect()}
-    real_labels = {r.merchant_category for r in real.select("merchant_category").distinct().collect()}
-    assert labels <= real_labels
+    # Codes are taken over as they are, never interpolated.
+    for c in [*MO.CODED, *MO.TEXT_CODES]:
+        assert fake.select(c).distinct().exceptAll(real.select(c).distinct()).isEmpty()
+
+
+def test_smote_counts_a_missing_category_as_a_value(spark):
+    from txnrisk.operators.smote import smote_nc
+
+    # Made-up rows: ten positives at two places, of which one has no category, and 200 negatives.
+    rows = [(i, float(i % 2) * 100 + i, None if i == 0 else "ab"[i % 2], 1) for i in range(10)]
+    rows += [(i, 0.0, "a", 0) for i in range(10, 210)]
+    df = spark.createDataFrame(rows, "txn_id long, x double, kind string, label int")
+    fake = smote_nc(df, ["x"], ["kind"], ratio=0.2, k=3).where("synthetic").collect()
+    assert len(fake) == 30
+    assert {r.kind for r in fake} == {"a", "b"}
+    assert all((r.kind == "a") == (r.x < 50) for r in fake)
+    # In small blocks every positive still finds neighbours.
+    assert smote_nc(df, ["x"], ["kind"], ratio=0.2, k=3, block=2).where("synthetic").count() == 30
+
+
+def test_recurring_scoring_adds_each_transaction_once(spark, small_dir):
+    out = PL.score_new_transactions(spark, small_dir)
+    assert out.count() == out.select("txn_id").distinct().count()
+    assert out.where("probability <> full_probability OR probability IS NULL").isEmpty()
 
 
 def test_batch_scores_follow_the_policy(spark, small_dir):
@@ -61,3 +82,12 @@ def test_preparation_writes_the_model_matrix(spark, small_dir):
     assert all(r.features == 29 for r in out)
     assert sum(r.rows for r in out) == _labelled_count(small_dir)
     assert len(MD.FEATURES) == 28
+
+
+def test_a_recipe_names_unknown_stages_and_columns(spark):
+    from txnrisk.plans.recipe import prepare
+
+    df = spark.createDataFrame([(1, 2.0)], "txn_id long, amount double")
+    for recipe in ([("melt", ["amount"])], [("log", ["price"])]):
+        with pytest.raises(ValueError):
+            prepare(df, recipe)

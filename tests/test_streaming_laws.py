@@ -52,7 +52,9 @@ def test_scored_sink_publishes_each_event_once(spark, sf_dir):
 
 
 def test_streaming_scorer_uses_keyed_velocity(spark, sf_dir):
-    out = ST.stream_score_decisions(spark, sf_dir)
+    everything = ST.stream_score_decisions(spark, sf_dir)
+    assert everything.where("outcome = 'rejected'").count() > 0
+    out = everything.where("outcome = 'scored'")
     assert out.count() == out.select("event_id").distinct().count()
     velocity = out.select(F.get_json_object("value", "$.original_data.velocity_last_24h").cast("double").alias("v"))
     # Payloads carry no velocity, so the published values come from per-card state.
@@ -65,8 +67,8 @@ def test_streaming_scorer_uses_keyed_velocity(spark, sf_dir):
     assert len(same) >= 0.95 * len([e for e in got if e in batch])
 
 
-def test_topic_source_caps_batches_and_resumes_exactly(spark, sf_dir, tmp_path):
-    from txnrisk.streaming.topic_source import read_topic
+def test_replayed_topic_caps_batches_and_resumes_exactly(spark, sf_dir, tmp_path):
+    from txnrisk.sources.topics import replay_topic
 
     sizes: dict[int, int] = {}
 
@@ -74,8 +76,10 @@ def test_topic_source_caps_batches_and_resumes_exactly(spark, sf_dir, tmp_path):
         sizes[batch_id] = df.count()
         df.write.mode("overwrite").parquet(f"{tmp_path}/out/batch_id={batch_id}")
 
+    topic = replay_topic(spark.read.parquet(f"{sf_dir}/txn_messages.parquet"), f"{tmp_path}/topic", 50)
+
     def start():
-        return (read_topic(spark, f"{sf_dir}/txn_messages.parquet", 50).writeStream.foreachBatch(record)
+        return (topic.writeStream.foreachBatch(record)
                 .option("checkpointLocation", f"{tmp_path}/checkpoint").start())
 
     ST.run_with_restart(start, stop_after=4)
@@ -83,3 +87,12 @@ def test_topic_source_caps_batches_and_resumes_exactly(spark, sf_dir, tmp_path):
     out = spark.read.parquet(f"{tmp_path}/out")
     total = duckdb.connect().execute(f"SELECT count(*) FROM '{sf_dir}/txn_messages.parquet'").fetchall()[0][0]
     assert out.count() == out.select("partition", "offset").distinct().count() == total
+
+
+def test_kafka_options_name_the_topic_and_the_client_settings():
+    from txnrisk.sources.topics import kafka_sink_options, kafka_source_options
+
+    assert kafka_source_options("host:9092", "payments", 50, security_protocol="SSL") == {
+        "kafka.bootstrap.servers": "host:9092", "subscribe": "payments", "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "50", "kafka.security.protocol": "SSL"}
+    assert kafka_sink_options("host:9092", "decisions") == {"kafka.bootstrap.servers": "host:9092", "topic": "decisions"}

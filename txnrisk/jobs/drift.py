@@ -79,30 +79,34 @@ TEXTS = ["merchant_category", "gender"]
 
 
 def _compared_features(raw: DataFrame, live: int) -> DataFrame:
-    """One row per transaction and feature: ``number`` or ``text``, null when missing."""
-    rows = row_features(raw).withColumns({
-        "city_population": F.col("city_pop"),
-        "merchant_category": C.blank_to_null(C.normalize_category("category")),
-        "gender": C.blank_to_null(C.normalize_gender("gender")),
-    })
-    none = {"number": F.lit(None).cast("double"), "text": F.lit(None).cast("string")}
-    cells = [none | {"number": C.nan_to_null(F.col(c).cast("double"))} for c in NUMBERS] + [none | {"text": F.col(c)} for c in TEXTS]
-    cells = [F.struct(F.lit(name).alias("feature"), *[v.alias(k) for k, v in cell.items()])
-             for name, cell in zip(NUMBERS + TEXTS, cells, strict=True)]
-    return rows.select(F.inline(F.array(*cells))).withColumn("live", F.lit(live))
+    """The compared features of raw transactions; null when missing."""
+    rows = row_features(raw)
+    numbers = {c: F.col("city_pop" if c == "city_population" else c).cast("double") for c in NUMBERS}
+    texts = {"merchant_category": C.normalize_category("category"), "gender": C.normalize_gender("gender")}
+    return rows.select(F.lit(live).alias("live"), *[c.alias(name) for name, c in (numbers | texts).items()])
+
+
+def _by_feature(rows: DataFrame) -> DataFrame:
+    """One row per transaction and feature, with its value in ``number`` or ``text``."""
+    cells = [F.struct(F.lit(c).alias("feature"), C.nan_to_null(c).alias("number"), F.lit(None).cast("string").alias("text"))
+             for c in NUMBERS]
+    cells += [F.struct(F.lit(c).alias("feature"), F.lit(None).cast("double").alias("number"), F.when(F.col(c) != "", F.col(c)).alias("text"))
+              for c in TEXTS]
+    return rows.select("live", F.inline(F.array(*cells)))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, means and distributions of live features against the training table."""
     configure(spark)
-    decoded = MS.decode_payloads(read_table(spark, data_dir, "txn_messages")).where("accepted")
+    decoded = MS.decode_payloads(read_table(spark, data_dir, "txn_messages"))
     numbers = ("amt", "lat", "long", "merch_lat", "merch_long", "city_pop")
     texts = ("trans_date_trans_time", "dob", "category", "gender")
     payload = F.col("payload")
-    events = decoded.select("partition", "offset", MS.field(payload, "event_id").alias("event_id"),
-                            *[MS.field(payload, c, "double").alias(c) for c in numbers], *[MS.field(payload, c).alias(c) for c in texts])
-    cells = materialize(_compared_features(base_txns(spark, data_dir, *RAW_INPUTS), 0).unionByName(
-        _compared_features(MS.first_delivery(events), 1)), "compared-features")
+    # Written once, so that messages are parsed once.
+    events = materialize(decoded.select("accepted", "partition", "offset", MS.field(payload, "event_id").alias("event_id"),
+                            *[MS.field(payload, c, "double").alias(c) for c in numbers], *[MS.field(payload, c).alias(c) for c in texts]), "live-events").where("accepted")
+    cells = _by_feature(materialize(_compared_features(base_txns(spark, data_dir, *RAW_INPUTS), 0).unionByName(
+        _compared_features(MS.first_delivery(events), 1)), "compared-features"))
 
     present = F.coalesce(F.col("number").isNotNull() | F.col("text").isNotNull(), F.lit(False))
     sides = (("training", F.col("live") == 0), ("live", F.col("live") == 1))
