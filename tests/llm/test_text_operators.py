@@ -119,6 +119,17 @@ def test_similar_texts_match_all_pairs(spark, monkeypatch, words, percent, tile)
         assert kept.columns == rows.columns and sorted(r.doc_id for r in kept.collect()) == sorted(set(want))
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90, 95, 100])
+def test_heads_of_similar_sets_share_enough(percent):
+    """For all sizes, the tokens that a head may hold alone are fewer than the filter removes a set for."""
+    head, needed = similar_texts._head, similar_texts._needed
+    for a, b in itertools.product(range(1, 150), repeat=2):
+        common = -(-percent * (a + b) // (100 + percent))
+        if common <= min(a, b):
+            found = min(head(a, percent) - (a - common), head(b, percent) - (b - common))
+            assert head(a, percent) - found < a - needed(a, percent) + 1
+
+
 def test_similar_vectors_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(similar_vectors, "TILE", 16)
     draw = np.random.default_rng(2)

@@ -42,6 +42,16 @@ def _needed(n: np.ndarray | int, percent: int) -> np.ndarray | int:
     return -(-n * percent // 100)
 
 
+def _head(n: int, percent: int) -> int:
+    """Tokens in the head of a set of ``n``.
+
+    Of them, a tenth of the needed tokens and one more are surely in the head of any
+    set as similar as asked for, since two such sets share what the larger one needs.
+    """
+    needed = _needed(n, percent)
+    return n - needed + 1 + needed // 10
+
+
 def set_code(tokens: np.ndarray) -> int:
     """A 64-bit name of a token set; equal for equal sets."""
     total = int(mix(tokens ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)) + len(tokens)
@@ -68,7 +78,7 @@ def _described(docs: DataFrame, words: int, percent: int, whole: bool) -> DataFr
                 part = batch.slice(at, 500)
                 sets = list(shingle_sets(part.column("text"), words))
                 codes = np.array([set_code(s) for s in sets], dtype=np.int64)
-                kept = sets if whole else [s[: len(s) - _needed(len(s), percent) + 1 + len(s) // 10] for s in sets]
+                kept = sets if whole else [s[: _head(len(s), percent)] for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(codes), _lists(kept)],
                     names=["id", "n", "code", "tokens"])
@@ -86,7 +96,7 @@ def _pass_hash_order(sets: DataFrame, heads: DataFrame, percent: int) -> DataFra
     token = heads.select("code", F.explode("tokens").alias("token"))
     alone = token.groupBy("token").agg(F.min("code").alias("code"), F.max("code").alias("other")).where("code = other")
     alone = alone.groupBy("code").agg(F.count(F.lit(1)).alias("alone"))
-    spare = F.expr(f"n - (n * {percent} + 99) div 100 + 1")  # the head is this and a tenth of the set
+    spare = F.expr(f"n - (n * {percent} + 99) div 100 + 1")  # the head is this and a tenth of the needed tokens
     return sets.join(alone, "code", "left").where(F.coalesce("alone", F.lit(0)) < spare).drop("alone")
 
 
