@@ -160,6 +160,14 @@ def test_archives_return_what_was_written(spark):
     assert warc.read_archives(warc.write_archives(frame.limit(0), "page_id", "url", "html")).count() == 0
 
 
+@pytest.mark.parametrize("piece", [1, 2, 3, 7, 64, 1000])
+def test_archives_may_be_cut_anywhere_into_pieces(monkeypatch, piece):
+    monkeypatch.setattr(warc, "READ_BYTES", piece)
+    pages = [b"", b"a", b"\r\n\r\n", "Ünï".encode() * 50, bytes(range(256)) * 9]
+    archive = b"".join(warc.page_record(str(i), None, page, None, "2024-01-01T00:00:00Z") for i, page in enumerate(pages))
+    assert [r["payload"] for r in warc.read_records(io.BytesIO(archive), payloads=True)] == pages
+
+
 def test_a_damaged_archive_is_refused():
     good = warc.page_record("1", "http://a", b"body " * 100, None, "2024-01-01T00:00:00Z")
     assert len(list(warc.read_records(io.BytesIO(good * 3)))) == 3

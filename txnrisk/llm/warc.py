@@ -134,12 +134,13 @@ def read_records(source: BinaryIO, payloads: bool = False) -> Iterator[dict]:
             body.update(part)
             if payloads:
                 kept.append(part)
-        end = archive.take(4)
-        while archive.more() or len(end) < 4:
-            end += archive.take(4)
+        # A member's last piece may hold its checksum alone and so add no bytes.
+        while len(archive.plain) <= 4 and archive.more():
+            pass
         name = head.get("warc-record-id")
-        if end != b"\r\n\r\n" or archive.plain:
-            raise ValueError(f"record {name} is longer than its header says")
+        if archive.plain != b"\r\n\r\n":
+            raise ValueError(f"record {name} does not have the length that its header says")
+        archive.plain.clear()
         if _digest(block) != head["warc-block-digest"]:
             raise ValueError(f"record {name} has a wrong block digest")
         kind = head["warc-type"]
