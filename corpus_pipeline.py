@@ -23,7 +23,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are in none of the languages that the labels teach."""
-    model = languages.fit_languages(docs, "text", "lang", F.lit(True), F.xxhash64("doc_id", "text"))
+    model = languages.fit_languages(docs, "text", "lang", F.lit(True), F.xxhash64("text"))
     return languages.keep_known_languages(docs, model)
 
 

@@ -91,6 +91,21 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in languages.with_language(docs, nothing).collect()} == {"und"}
 
 
+def test_every_language_is_learned_from_distinct_texts(spark):
+    """One text far beyond the bound, many copies and a text without letters leave no language out."""
+    long = " ".join(f"ka{'ro' * (i % 5)}mi" for i in range(20_000))
+    rows = [("aa", long), *[("aa", f"karo telmi {'ro' * i}") for i in range(1, 20)], *[("bb", "schung verung")] * 300,
+            *[("bb", f"ver{'eit' * i} ung") for i in range(1, 30)], ("cc", "12 !?"), ("cc", "adolla")]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, lang string, text string").repartition(3)
+    for seed in range(3):
+        by = F.xxhash64("text", F.lit(seed))
+        assert languages.fit_languages(docs, "text", "lang", F.lit(True), by, 600).languages == ["aa", "bb", "cc"]
+        texts = languages.learning_texts(docs, "text", "lang", F.lit(True), by, 600)
+        assert sorted(texts) == ["aa", "bb", "cc"] and texts["cc"] == ["adolla"]
+        assert all(len(x) == len(set(x)) and max(map(len, x)) <= 600 for x in texts.values())
+        assert all(sum(map(len, texts[x])) >= 600 > sum(map(len, texts[x][:-1])) for x in ("aa", "bb"))
+
+
 def _groups(n: int, linked) -> list[int]:
     root = list(range(n))
     for i, j in itertools.combinations(range(n), 2):

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.llm.texts import keep_texts, with_text_columns
@@ -87,6 +87,10 @@ def phrases(moves: dict[int, int], word: str) -> int:
     return n - (state == 0)
 
 
+def _distinct_words(texts: list[str]) -> list[str]:
+    return sorted({w for t in texts for w in _WORD.findall(t.lower())})
+
+
 @dataclass
 class LanguageModel:
     """An automaton for each language and the bits that a phrase of it costs."""
@@ -96,27 +100,40 @@ class LanguageModel:
     bits: np.ndarray
 
 
-def fit_languages(df: DataFrame, text: str, language: str, learn: Column, order: Column, characters: int = 150_000) -> LanguageModel:
-    """Learn from a sample of the labelled rows that ``learn`` selects.
-
-    ``characters`` bounds the text taken per language. Rows are chosen by their
-    place in ``order`` (a hash), evenly over all data, and whole texts are taken.
-    Of equal texts one counts.
-    """
-    known = df.where(learn & F.col(language).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(text).alias("text"), F.col(language).alias("language"), F.pmod(order, F.lit(1 << 30)).alias("place"))
-    totals = known.groupBy("language").agg(F.sum(F.length("text")).alias("total")).where("total > 0")
-    totals = materialize(totals, "language-sizes")  # of known size, so that the texts need no shuffle
-    share = F.lit(float(characters) * (1 << 30)) / F.col("total")
-    sample = known.join(totals, "language").where(F.col("place") < share)
+def learning_texts(df: DataFrame, text: str, language: str, learn: Column, order: Column, characters: int) -> dict[str, list[str]]:
+    """Distinct texts of every language, in ``order`` until they have ``characters`` characters."""
+    known = df.where(learn & F.col(language).isNotNull()).select(
+        F.substring(text, 1, characters).alias("text"), F.col(language).alias("language"), F.pmod(order, F.lit(1 << 62)).alias("place"))
+    known = known.where(F.col("text").rlike(r"\p{L}"))
+    # Eight steps per doubling of the place: the last step taken holds few texts more than needed, however many there are.
+    step = F.floor(8 * F.log2(F.col("place") + 1))
+    distinct = known.groupBy("language", F.xxhash64("text")).agg(F.min("place").alias("place"), F.first(F.length("text")).alias("size"))
+    steps = distinct.groupBy("language", step.alias("step")).agg(F.sum("size").alias("size"))
+    before = F.sum("size").over(Window.partitionBy("language").orderBy("step").rowsBetween(Window.unboundedPreceding, -1))
+    needed = steps.withColumn("before", before).where(F.coalesce("before", F.lit(0)) < characters)
+    # Written, it is of known size, so that the texts need no shuffle.
+    last = materialize(needed.groupBy("language").agg(F.max("step").alias("last")), "language-steps")
+    sample = known.join(last, "language").where(step <= F.col("last")).groupBy("language", "text").agg(F.min("place").alias("place"))
     texts: dict[str, list[str]] = {}
     taken: dict[str, int] = {}
-    for row in sorted(sample.select("language", "place", "text").distinct().collect()):
+    for row in sorted(sample.select("language", "place", "text").collect()):
         if taken.get(row.language, 0) < characters:
             taken[row.language] = taken.get(row.language, 0) + len(row.text)
             texts.setdefault(row.language, []).append(row.text)
+    return texts
+
+
+def fit_languages(df: DataFrame, text: str, language: str, learn: Column, order: Column, characters: int = 150_000) -> LanguageModel:
+    """Learn from a sample of the labelled rows that ``learn`` selects.
+
+    ``characters`` bounds the text taken per language; the last text may pass it.
+    Texts are taken by their place in ``order``, a hash of the text, so evenly over
+    all data. Of equal texts one counts, and of a text longer than the bound its
+    beginning. Every language that labels a text with a letter is learned.
+    """
+    texts = learning_texts(df, text, language, learn, order, characters)
     names = sorted(texts)
-    words = [sorted({w for t in texts[n] for w in _WORD.findall(t.lower())}) for n in names]
+    words = [_distinct_words(texts[n]) for n in names]
     sizes = [max(2, sum(map(len, w))) for w in words]
     return LanguageModel(names, [suffix_automaton(w) for w in words], np.log2(np.array(sizes, dtype=float)))
 

@@ -55,7 +55,7 @@ def languages_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
     held_out = F.coalesce(held_out, F.lit(False))
-    model = languages.fit_languages(docs, "text", "lang", ~held_out, F.xxhash64("doc_id", "text"))
+    model = languages.fit_languages(docs, "text", "lang", ~held_out, F.xxhash64("text"))
     return languages.with_language(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
 
 
