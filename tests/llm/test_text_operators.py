@@ -106,6 +106,19 @@ def test_every_language_is_learned_from_distinct_texts(spark):
         assert all(sum(map(len, texts[x])) >= 600 > sum(map(len, texts[x][:-1])) for x in ("aa", "bb"))
 
 
+def test_only_texts_in_learned_languages_are_kept(spark):
+    """Texts in a language without labels and random letters go, also where a wrong label put them among the learned."""
+    parts = {"aa": "ka ro mi tel".split(), "bb": "sch ung ver eit".split(), "zz": "ywu qop xaj fiz".split(), "junk": "abcdefghijklmnopqrstuvwxyz"}
+    draw = random.Random(4)
+    make = lambda kind: " ".join("".join(draw.choices(parts[kind], k=8 if kind == "junk" else 3)) for _ in range(60))
+    kinds = ["aa", "bb"] * 40 + ["zz", "junk"] * 10
+    rows = [(i, kind if kind in ("aa", "bb") else "aa" if i % 5 == 0 else None, make(kind)) for i, kind in enumerate(kinds)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string").repartition(3)
+    model = languages.fit_languages(docs, "text", "lang", F.lit(True), F.xxhash64("text"))
+    kept = languages.keep_known_languages(docs, model)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == list(range(80))
+
+
 def _groups(n: int, linked) -> list[int]:
     root = list(range(n))
     for i, j in itertools.combinations(range(n), 2):

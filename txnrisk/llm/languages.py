@@ -8,6 +8,10 @@ to point at it. The language with the smallest cost wins.
 
 Phrases end at word ends. So a word costs the same wherever it stands, and each
 task parses a word only once.
+
+Some language is always the cheapest, also for a text in a language that was not
+learned or for random letters. Such texts fall into more phrases per letter than
+texts of that language do; a limit per language tells them apart.
 """
 
 from __future__ import annotations
@@ -28,6 +32,12 @@ UNKNOWN = "und"
 #: Words whose costs a task remembers at a time.
 REMEMBERED = 300_000
 
+#: A text's rate of phrases may pass the upper quartile of its language by this factor.
+#: Most texts in a related language pass it by 1.5 or more, random letters by 2.5.
+ROOM = 1.35
+#: Phrases that are not counted in a rate, so that a few odd words decide nothing.
+SPARE = 3
+
 _WORD = re.compile(r"[^\W\d_]+")
 _CHARACTER_BITS = 21
 
@@ -93,11 +103,36 @@ def _distinct_words(texts: list[str]) -> list[str]:
 
 @dataclass
 class LanguageModel:
-    """An automaton for each language and the bits that a phrase of it costs."""
+    """For each language an automaton, the bits that a phrase costs, and the most phrases per letter."""
 
     languages: list[str]
     automata: list[dict[int, int]]
     bits: np.ndarray
+    limits: np.ndarray
+
+
+def phrase_rates(learned: list[str], texts: list[str]) -> list[float]:
+    """Phrases per letter, without the first ``SPARE``, of texts parsed by what others teach."""
+    moves = suffix_automaton(_distinct_words(learned))
+    words = [_WORD.findall(t.lower()) for t in texts]
+    count = {w: phrases(moves, w) for w in {w for found in words for w in found}}
+    return [max(0, sum(count[w] for w in found) - SPARE) / max(1, sum(map(len, found))) for found in words]
+
+
+def typical_texts(texts: list[str]) -> tuple[list[str], float]:
+    """The texts that are like the others, and the limit of phrases per letter that they keep.
+
+    Each half is parsed by what the other half teaches. A wrongly labelled text
+    would teach its own words, so it is left out. A single text is halved itself.
+    """
+    if len(texts) == 1:
+        middle = len(texts[0]) // 2
+        return texts, ROOM * max(phrase_rates([texts[0][:middle]], [texts[0][middle:]]))
+    rates = np.zeros(len(texts))
+    for half in (0, 1):
+        rates[half::2] = phrase_rates(texts[1 - half :: 2], texts[half::2])
+    limit = ROOM * float(np.quantile(rates, 0.75))
+    return [t for t, rate in zip(texts, rates, strict=True) if rate <= limit], limit
 
 
 def learning_texts(df: DataFrame, text: str, language: str, learn: Column, order: Column, characters: int) -> dict[str, list[str]]:
@@ -133,13 +168,15 @@ def fit_languages(df: DataFrame, text: str, language: str, learn: Column, order:
     """
     texts = learning_texts(df, text, language, learn, order, characters)
     names = sorted(texts)
-    words = [_distinct_words(texts[n]) for n in names]
+    typical = [typical_texts(texts[n]) for n in names]
+    words = [_distinct_words(found) for found, _ in typical]
     sizes = [max(2, sum(map(len, w))) for w in words]
-    return LanguageModel(names, [suffix_automaton(w) for w in words], np.log2(np.array(sizes, dtype=float)))
+    return LanguageModel(names, [suffix_automaton(w) for w in words], np.log2(np.array(sizes, dtype=float)),
+                         np.array([limit for _, limit in typical]))
 
 
 class _Costs(dict):
-    """Row number in ``table`` of each word met; a row has the word's cost per language."""
+    """Row number in ``table`` of each word met; a row has the word's phrases per language."""
 
     def __init__(self, model: LanguageModel):
         super().__init__()
@@ -155,12 +192,12 @@ class _Costs(dict):
         return at
 
 
-def predict(model: LanguageModel) -> Callable[[pa.Array], tuple[list[str], np.ndarray]]:
-    """A function that finds the language and the score of each text."""
+def predict(model: LanguageModel) -> Callable[[pa.Array], tuple[list[str], np.ndarray, np.ndarray]]:
+    """A function that finds each text's nearest language, its score, and whether the text is in it."""
     costs = _Costs(model)
 
-    def run(column: pa.Array) -> tuple[list[str], np.ndarray]:
-        found, scores = [], np.zeros(len(column))
+    def run(column: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        found, scores, fits = [], np.zeros(len(column)), np.zeros(len(column), dtype=bool)
         for i, value in enumerate(column):
             words = _WORD.findall((value.as_py() or "").lower())
             if not words or not model.languages:
@@ -169,16 +206,18 @@ def predict(model: LanguageModel) -> Callable[[pa.Array], tuple[list[str], np.nd
             if len(costs) > REMEMBERED:
                 costs.clear()
             rows = [costs[w] for w in words]
-            total = costs.table[rows].sum(axis=0) * model.bits
+            cut = costs.table[rows].sum(axis=0)
+            total = cut * model.bits
             best = int(total.argmin())
+            fits[i] = cut[best] - SPARE <= model.limits[best] * sum(map(len, words))
             found.append(model.languages[best])
             scores[i] = 1 / np.exp2(np.minimum(total[best] - total, 0)).sum()
-        return found, scores
+        return found, scores, fits
 
     return run
 
 
-def _identify(model: LanguageModel, column: pa.Array) -> tuple[list[str], np.ndarray]:
+def _identify(model: LanguageModel, column: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Predictions with what this Python worker remembers of earlier texts."""
     if not hasattr(model, "_run"):
         model._run = predict(model)
@@ -188,6 +227,7 @@ def _identify(model: LanguageModel, column: pa.Array) -> tuple[list[str], np.nda
 def with_language(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Replace ``text`` by ``lang_pred`` and ``score``; other columns stay.
 
+    ``lang_pred`` is the nearest of the learned languages, also for a text in none of them.
     ``score`` is the chance of the language if the costs are taken as code lengths.
     Texts that are null or have no letter, and all texts if nothing was learned,
     get ``und`` and 0. Ties go to the first language by name.
@@ -195,13 +235,16 @@ def with_language(df: DataFrame, model: LanguageModel, text: str = "text") -> Da
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     def compute(column: pa.Array) -> dict:
-        found, scores = _identify(shared.value, column)
+        found, scores, _ = _identify(shared.value, column)
         return {"lang_pred": pa.array(found, pa.string()), "score": scores}
 
     return with_text_columns(df, text, "lang_pred string, score double", compute)
 
 
 def keep_known_languages(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """The rows whose text is in one of the model's languages, with their columns as they are."""
+    """The rows whose text is in one of the model's languages, with their columns as they are.
+
+    Texts without a letter, in other languages or of random letters are dropped.
+    """
     shared = df.sparkSession.sparkContext.broadcast(model)
-    return keep_texts(df, text, lambda column: [x != UNKNOWN for x in _identify(shared.value, column)[0]])
+    return keep_texts(df, text, lambda column: _identify(shared.value, column)[2])
