@@ -259,3 +259,15 @@ def test_sources_reach_their_targets(spark):
 
 def test_word_counts():
     assert word_counts(pa.array(ODD_TEXTS)).tolist() == [len(WORD.findall(t or "")) for t in ODD_TEXTS]
+
+
+def test_a_rare_label_of_urls_is_learned(spark):
+    """Eight blocked URLs among 20,000 are in a sample of 400, which stands for all."""
+    rows = spark.range(20_000).select(
+        F.when(F.col("id") % 2500 == 7, F.concat(F.lit("http://a-b-c-d.biz/?x=1&y=2&z="), "id")).otherwise(F.concat(F.lit("http://good.org/p/"), "id")).alias("url"),
+        (F.col("id") % 2500 == 7).cast("double").alias("label"))
+    sample = urls.label_sample(rows.withColumns({"host": urls.url_host(F.col("url")), "path": urls.url_path(F.col("url"))}), 400).collect()
+    assert sum(r.label for r in sample) == 8 and 300 < len(sample) < 500
+    assert abs(sum(r.weight for r in sample) - 20_000) < 4_000
+    judged = urls.judge_urls(rows, "url", [], labels="label", labelled=400)
+    assert judged.where((F.col("verdict") == "block") != (F.col("label") == 1)).count() == 0

@@ -81,11 +81,20 @@ def _suffix(host: Column) -> Column:
 
 
 def label_sample(urls: DataFrame, labelled: int) -> DataFrame:
-    """Distinct labelled URLs, about ``labelled`` at most, chosen by their hash."""
+    """Distinct labelled URLs, about ``labelled`` at most, chosen by their hash.
+
+    Up to half of them come from either label, so the rarer one is never missed;
+    the other label fills the rest. ``weight`` is the number of URLs that one stands for.
+    """
     known = urls.where("label is not null")
-    share = labelled / max(1, known.agg(F.approx_count_distinct("url")).first()[0])
-    chosen = known.where(F.pmod(F.xxhash64("url"), F.lit(1 << 20)) < min(1.0, share) * (1 << 20))
-    return chosen.groupBy("url", "host", "path").agg(F.max("label").alias("label"))
+    there = {r["label"]: max(1, r["n"]) for r in known.groupBy("label").agg(F.approx_count_distinct("url").alias("n")).collect()}
+    rarer = min(labelled / 2, *there.values()) if len(there) > 1 else 0
+    share = F.lit(1.0)
+    for label, n in there.items():
+        bound = labelled / 2 if n <= labelled / 2 else labelled - rarer
+        share = F.when(F.col("label") == label, min(1.0, bound / n)).otherwise(share)
+    chosen = known.withColumn("share", share).where(F.pmod(F.xxhash64("url"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
+    return chosen.groupBy("url", "host", "path").agg(F.max("label").alias("label"), (1 / F.max_by("share", "label")).alias("weight"))
 
 
 def judge_urls(df: DataFrame, url: str, rules: list[Rule], labels: str | None = None, labelled: int = 20_000) -> DataFrame:
@@ -94,7 +103,8 @@ def judge_urls(df: DataFrame, url: str, rules: list[Rule], labels: str | None =
     The longest rule that fits decides. Other URLs are judged by boosted trees,
     trained on the URLs with a label: column ``labels`` (1: block, 0: allow), or
     else the verdicts of the rules. ``labelled`` bounds the URLs trained on;
-    suffix statistics are the smoothed shares of blocked ones among these.
+    suffix statistics are the smoothed shares of blocked ones among these. Each
+    counts for all URLs that it stands for, so a rare label stays rare.
     Without labels of both kinds the trees have nothing to tell apart, and every
     URL takes the only known verdict, or ``allow``. A null URL has an empty host.
     The added names and ``f_*`` must be free in ``df``.
@@ -106,14 +116,14 @@ def judge_urls(df: DataFrame, url: str, rules: list[Rule], labels: str | None =
     label = F.col(labels) if labels else F.when(F.col("_verdict") == BLOCK, 1).when(F.col("_verdict") == ALLOW, 0)
     sample = materialize(label_sample(
         rows.select(F.col(url).alias("url"), "host", "path", label.cast("double").alias("label")), labelled), "url-labels")
-    kinds = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    kinds = {r["label"]: r["n"] for r in sample.groupBy("label").agg(F.sum("weight").alias("n")).collect()}
     if len(kinds) < 2:
         only = BLOCK if 1.0 in kinds else ALLOW
         judged = rows.withColumns({"block_score": F.lit(float(only == BLOCK)), "_model": F.lit(only)})
     else:
         overall = kinds[1.0] / (kinds[0.0] + kinds[1.0])
         suffixes = sample.groupBy(_suffix(F.col("host")).alias("_suffix")).agg(
-            ((F.sum("label") + 10 * overall) / (F.count(F.lit(1)) + 10)).alias("_blocked"))
+            ((F.sum(F.col("label") * F.col("weight")) + 10 * overall) / (F.sum("weight") + 10)).alias("_blocked"))
         suffixes = materialize(suffixes, "url-suffixes")
 
         def described(table: DataFrame, column: str) -> DataFrame:
@@ -122,7 +132,7 @@ def judge_urls(df: DataFrame, url: str, rules: list[Rule], labels: str | None =
             table = table.withColumn("f_suffix", F.coalesce("_blocked", F.lit(overall))).drop("_suffix", "_blocked")
             return VectorAssembler(inputCols=[*features, "f_suffix"], outputCol="f_all").transform(table)
 
-        trees = GBTClassifier(featuresCol="f_all", labelCol="label", predictionCol="_class", maxIter=12, maxDepth=4,
+        trees = GBTClassifier(featuresCol="f_all", labelCol="label", weightCol="weight", predictionCol="_class", maxIter=12, maxDepth=4,
                               maxBins=32, seed=7).setRawPredictionCol("_raw").setProbabilityCol("_chance")
         model = trees.fit(described(sample, "url"))
         judged = model.transform(described(rows, url)).withColumns({
