@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm import bpe_stream, languages, mixing, quality, sharding, similar_texts, similar_vectors, token_counts, urls, warc
+from txnrisk.llm import bpe_stream, languages, licenses, mixing, quality, sharding, similar_texts, similar_vectors, token_counts, urls, warc
 from txnrisk.llm.bpe_tables import tokenizer_file
 from txnrisk.llm.texts import with_text_columns
 from txnrisk.llm.words import word_counts
@@ -22,6 +22,9 @@ HOST_RULES = [
     urls.Rule("block", "net", "/fr/"),
 ]
 
+#: Phrases whose every place is reported, with their labels.
+RIGHTS_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+
 
 def archive_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page written to web archives and read back, with its digest and record type."""
@@ -96,3 +99,18 @@ def mixture_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     taken = mixing.copies(sizes, plan, "source", F.col("draw"))
     return taken.select("doc_id", "size", F.col("_source_size").alias("source_size"), F.col("_target").alias("target"),
                         (F.col("size") * F.col("_copies")).alias("taken"))
+
+
+def licenses_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences named in every document; ``score`` is the rank of the surest detection, from 0 to 1."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = licenses.scan_licenses(docs, rules=licenses.phrase_rules(RIGHTS_PHRASES) + licenses.signature_rules())
+    base = F.filter("detections", lambda d: d["fixed"])
+
+    def labels(detections: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(detections["label"])), ",")
+
+    surest = F.coalesce(F.array_max(F.col("detections")["rank"]), F.lit(0)) / F.lit(float(licenses.RANKS))
+    return found.select("doc_id", "n_words", F.size(base).cast("long").alias("n_base"), F.array_min(base["start"]).alias("first_word"),
+                        F.array_max(base["start"]).alias("last_word"), labels(base).alias("base_labels"),
+                        labels(F.col("detections")).alias("labels"), surest.alias("score"))
