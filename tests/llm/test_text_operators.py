@@ -271,3 +271,26 @@ def test_a_rare_label_of_urls_is_learned(spark):
     assert abs(sum(r.weight for r in sample) - 20_000) < 4_000
     judged = urls.judge_urls(rows, "url", [], labels="label", labelled=400)
     assert judged.where((F.col("verdict") == "block") != (F.col("label") == 1)).count() == 0
+
+
+def test_shards_follow_whole_values_of_long_names(spark):
+    # Made-up sources that differ only after a long common beginning.
+    rows = [(i, f"crawl-of-the-web-{2000 + i % 16}") for i in range(1600)]
+    got = sharding.hilbert_shards(spark.createDataFrame(rows, "id long, source string"), ["source"], ["id"], shards=16).collect()
+    assert all(len({r.source for r in got if r.shard == s}) == 1 for s in range(16))
+
+
+def test_numbers_that_look_like_letters_are_no_language(spark):
+    texts = ["the cat sat on the mat", "½ ² Ⅷ 12", "le chat dort", None, "½ cat"]
+    model = languages.fit_languages(_frame(spark, texts[:1]).withColumn("lang", F.lit("en")), "text", "lang", F.lit(True), F.xxhash64("text"))
+    found = languages.with_language(_frame(spark, texts), model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in found] == ["en", "und", "en", "und", "en"]
+
+
+def test_columns_named_like_results_do_no_harm(spark):
+    rows = _frame(spark, ["a b c d", "e f", None]).withColumns(
+        {"source": F.lit("s"), "threshold": F.lit(7), "n_tokens": F.lit("own"), "copies": F.lit(1)})
+    mixed = mixing.mixed_documents(rows, "doc_id", "source", "text")
+    assert mixed.columns == rows.columns and {r.threshold for r in mixed.collect()} == {7}
+    encoded = bpe_stream.roundtrip_digests(rows, tokenizer_file("byte_bpe_50k.json"))
+    assert dict(encoded.dtypes)["n_tokens"] == "bigint" and len(encoded.columns) == len(set(encoded.columns))

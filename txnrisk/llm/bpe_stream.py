@@ -20,7 +20,7 @@ import codecs
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -59,8 +59,8 @@ def sufficient_lookahead(merges: list[tuple[str, str]]) -> int:
 class StreamingEncoder:
     """Encodes texts that come in blocks; ids are packed as little-endian 32-bit numbers."""
 
-    def __init__(self, definition: str):
-        self.splitter = Splitter(definition)
+    def __init__(self, definition: str, splitter: Splitter | None = None):
+        self.splitter = splitter or Splitter(definition)
         if self.splitter.suffix or self.splitter.tokenizer.normalizer:
             raise ValueError("a tokenizer that normalizes texts can't be undone")
         if any(re.search(r"\s", s) for s in self.splitter.special):
@@ -149,8 +149,8 @@ class _Known(dict):
 class StreamingDecoder:
     """Turns packed ids back into text, block by block."""
 
-    def __init__(self, definition: str):
-        splitter = Splitter(definition)
+    def __init__(self, definition: str, splitter: Splitter | None = None):
+        splitter = splitter or Splitter(definition)
         byte_of = {c: b for b, c in enumerate(byte_characters())}
         size = max([*splitter.vocabulary.values(), *splitter.special.values()]) + 1
         self.bytes_of = [b""] * size
@@ -167,15 +167,27 @@ class StreamingDecoder:
         yield state.decode(b"", final=True)
 
 
-@lru_cache(maxsize=2)
-def _encoder(definition: str) -> StreamingEncoder:
-    """Kept by each Python worker, with what it remembers."""
-    return StreamingEncoder(definition)
+class Codec:
+    """An encoder and a decoder of one tokenizer file, built where they are first used.
+
+    It is sent to the workers as a broadcast variable. So the tasks of a job share
+    what it remembers, and a worker lets go of it when it turns to another job.
+    """
+
+    def __init__(self, definition: str):
+        self.definition = definition
+
+    @cached_property
+    def splitter(self) -> Splitter:
+        return Splitter(self.definition)
 
+    @cached_property
+    def encoder(self) -> StreamingEncoder:
+        return StreamingEncoder(self.definition, self.splitter)
 
-@lru_cache(maxsize=2)
-def _decoder(definition: str) -> StreamingDecoder:
-    return StreamingDecoder(definition)
+    @cached_property
+    def decoder(self) -> StreamingDecoder:
+        return StreamingDecoder(self.definition, self.splitter)
 
 
 def _blocks(text: str) -> Iterator[str]:
@@ -188,10 +200,10 @@ def encoded(df: DataFrame, definition: str, text: str = "text") -> DataFrame:
     Null and empty texts have no tokens. Special strings inside a text become
     their special token, as by default in the tokenizers library.
     """
-    shared = df.sparkSession.sparkContext.broadcast(definition)
+    shared = df.sparkSession.sparkContext.broadcast(Codec(definition))
 
     def compute(column: pa.Array) -> dict:
-        encoder = _encoder(shared.value)
+        encoder = shared.value.encoder
         return {"token_ids": pa.array([b"".join(encoder.encode(_blocks(v.as_py() or ""))) for v in column], pa.binary())}
 
     return with_text_columns(df, text, "token_ids binary", compute)
@@ -199,10 +211,10 @@ def encoded(df: DataFrame, definition: str, text: str = "text") -> DataFrame:
 
 def decoded(df: DataFrame, definition: str, ids: str = "token_ids") -> DataFrame:
     """Replace packed ids by the column ``text``; the inverse of :func:`encoded`."""
-    shared = df.sparkSession.sparkContext.broadcast(definition)
+    shared = df.sparkSession.sparkContext.broadcast(Codec(definition))
 
     def compute(column: pa.Array) -> dict:
-        decoder = _decoder(shared.value)
+        decoder = shared.value.decoder
         return {"text": pa.array(["".join(decoder.decode([v.as_py() or b""])) for v in column], pa.string())}
 
     return with_text_columns(df, ids, "text string", compute)
@@ -214,12 +226,13 @@ def roundtrip_digests(df: DataFrame, definition: str, text: str = "text", keep_i
     ``n_tokens``, ``ids_sha256`` (ids as little-endian 32-bit numbers) and
     ``decoded_sha256`` (UTF-8). Ids are decoded as they are emitted, so that a
     task holds no more than a block of either. With ``keep_ids`` the packed ids are
-    returned as well, in ``token_ids``. Other columns stay.
+    returned as well, in ``token_ids``. Other columns stay, but for those with the
+    name of a new one, which it replaces.
     """
-    shared = df.sparkSession.sparkContext.broadcast(definition)
+    shared = df.sparkSession.sparkContext.broadcast(Codec(definition))
 
     def compute(column: pa.Array) -> dict:
-        encoder, decoder = _encoder(shared.value), _decoder(shared.value)
+        encoder, decoder = shared.value.encoder, shared.value.decoder
         sizes, ids_digests, text_digests, packed = [], [], [], []
         for value in column:
             ids_digest, text_digest, size, kept = hashlib.sha256(), hashlib.sha256(), 0, []

@@ -200,7 +200,8 @@ def predict(model: LanguageModel) -> Callable[[pa.Array], tuple[list[str], np.nd
         found, scores, fits = [], np.zeros(len(column)), np.zeros(len(column), dtype=bool)
         for i, value in enumerate(column):
             words = _WORD.findall((value.as_py() or "").lower())
-            if not words or not model.languages:
+            # Word characters also include numbers like ½, which are no letters.
+            if not model.languages or not any(c.isalpha() for w in words for c in w):
                 found.append(UNKNOWN)
                 continue
             if len(costs) > REMEMBERED:

@@ -91,11 +91,11 @@ def mixture(sizes: DataFrame, source: str = "source", weights: tuple[float, ...]
 
 def copies(df: DataFrame, plan: DataFrame, source: str, chosen: Column) -> DataFrame:
     """Add each row's ``_copies``, ``_source_size`` and ``_target`` by the plan of its source."""
-    side = plan.select(F.col(source).alias("_source"), F.col("copies").alias("_whole"), "threshold",
+    side = plan.select(F.col(source).alias("_source"), F.col("copies").alias("_whole"), F.col("threshold").alias("_threshold"),
                        F.col("source_size").alias("_source_size"), F.col("target").alias("_target"))
-    more = F.when(chosen < F.col("threshold"), 1).otherwise(0)
+    more = F.when(chosen < F.col("_threshold"), 1).otherwise(0)
     joined = df.join(side, df[source].eqNullSafe(side["_source"]), "left")
-    return joined.withColumn("_copies", F.col("_whole") + more).drop("_source", "_whole", "threshold")
+    return joined.withColumn("_copies", F.col("_whole") + more).drop("_source", "_whole", "_threshold")
 
 
 def mixed_documents(docs: DataFrame, key: str, source: str, text: str) -> DataFrame:

@@ -9,11 +9,14 @@ that readers skip most files for a filter on any of the dimensions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from txnrisk.llm.ranking import ranked
+from txnrisk.llm.ranking import ranked, with_running
+from txnrisk.session import materialize
 
 
 def curve_steps(dims: int) -> tuple[list[int], list[int]]:
@@ -57,12 +60,13 @@ def hilbert_index(cells: list[Column], bits: int) -> Column:
     return F.aggregate(F.lit(list(range(bits - 1, -1, -1))), start, step, lambda done: done["index"])
 
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    """The column as a number in the same order; for text, its first seven bytes."""
-    if isinstance(df.schema[name].dataType, NumericType):
-        return F.col(name).cast("double")
-    head = F.hex(F.substring(F.col(name).cast("string").cast("binary"), 1, 7))
-    return F.conv(F.rpad(head, 14, "0"), 16, 10).cast("double")
+def value_shares(df: DataFrame, name: str) -> DataFrame:
+    """Each value of a column with the share of the rows that have a smaller one, in ``_share``."""
+    values = ranked(df.where(F.col(name).isNotNull()).groupBy(name).agg(F.count(F.lit(1)).alias("_n")), [name], "_rank")
+    size = math.isqrt(values.count()) + 1
+    upto = with_running(values.withColumn("_all", F.lit(0)), "_all", "_rank", size, F.col("_n"), "_upto", F.sum, lambda a, b: a + b)
+    # Written, it is of known size, so that Spark can tell whether the rows need a shuffle.
+    return materialize(upto.select(name, ((F.col("_upto") - F.col("_n")) / F.col("_upto_all")).alias("_share")), "value-shares")
 
 
 def hilbert_shards(df: DataFrame, dimensions: list[str], ties: list[str], shards: int = 16, bits: int = 5) -> DataFrame:
@@ -71,10 +75,17 @@ def hilbert_shards(df: DataFrame, dimensions: list[str], ties: list[str], shards
     Shards hold runs of the curve order and differ by one row at most; ``slot``
     counts from 0 without gaps inside a shard. ``ties`` orders rows of one cell,
     so one cell that holds most rows is still cut evenly. A null dimension falls
-    into the lowest cell. An empty table gives an empty result. The added names
-    and ``_rank`` must be free in ``df``.
+    into the lowest cell. Cells of a text column follow the order of its whole
+    values, weighted by their rows. An empty table gives an empty result. The added
+    names and names with a leading underscore must be free in ``df``.
     """
-    numbers = [_as_number(df, d) for d in dimensions]
+    numbers = []
+    for i, d in enumerate(dimensions):
+        number = F.col(d).cast("double")
+        if not isinstance(df.schema[d].dataType, NumericType):
+            shares = value_shares(df, d).withColumnRenamed("_share", f"_share{i}")
+            df, number = df.join(shares, d, "left"), F.col(f"_share{i}")
+        numbers.append(number)
     cuts = [i / (1 << bits) for i in range(1, 1 << bits)]
     bounds = df.agg(*[F.percentile_approx(x, cuts, 10_000).alias(f"b{i}") for i, x in enumerate(numbers)]).first()
     cells = []
@@ -85,6 +96,7 @@ def hilbert_shards(df: DataFrame, dimensions: list[str], ties: list[str], shards
         cells.append(below.alias(f"_cell{i}"))
     names = [f"_cell{i}" for i in range(len(cells))]
     placed = df.select("*", *cells).withColumn("curve", hilbert_index([F.col(c) for c in names], bits)).drop(*names)
+    placed = placed.drop(*[f"_share{i}" for i in range(len(dimensions))])
     rows = ranked(placed, ["curve", *ties], "_rank")
     n = rows.count()
     shard = F.expr(f"cast((_rank * {shards}L) div {max(n, 1)}L as int)")

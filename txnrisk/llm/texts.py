@@ -13,11 +13,12 @@ def with_text_columns(df: DataFrame, text: str, added: str, compute: Callable[[p
     """Replace the column ``text`` by columns computed from it.
 
     ``added`` is a DDL list of the new columns; ``compute`` takes an Arrow string
-    array and returns an array per new column. The other columns stay.
+    array and returns an array per new column. The other columns stay, but for those
+    with the name of a new one, which it replaces.
     """
-    rest = [f for f in df.schema.fields if f.name != text]
     new = _parse_datatype_string(added)
     names = [f.name for f in new.fields]
+    rest = [f for f in df.schema.fields if f.name != text and f.name not in names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

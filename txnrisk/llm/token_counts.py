@@ -9,7 +9,7 @@ only pieces outside the proven set go through the merges.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -89,10 +89,15 @@ class _Merged(dict):
         return n
 
 
-@lru_cache(maxsize=2)
-def _counter(definition: str) -> TokenCounter:
-    """Kept by each Python worker, with what it remembers."""
-    return TokenCounter(definition)
+class _Shared:
+    """A counter that each worker builds once and keeps as long as the job's broadcast variable."""
+
+    def __init__(self, definition: str):
+        self.definition = definition
+
+    @cached_property
+    def counter(self) -> TokenCounter:
+        return TokenCounter(self.definition)
 
 
 def token_counts(df: DataFrame, definition: str, text: str = "text") -> DataFrame:
@@ -100,13 +105,13 @@ def token_counts(df: DataFrame, definition: str, text: str = "text") -> DataFram
 
     ``definition`` is the content of a tokenizer file. Null counts as empty.
     Special strings inside a text count as their one token, as by default in the
-    library; no other special tokens are counted. The other columns must not be
-    named ``n_bytes`` or ``n_tokens``.
+    library; no other special tokens are counted. Columns named ``n_bytes`` or
+    ``n_tokens`` are replaced.
     """
-    shared = df.sparkSession.sparkContext.broadcast(definition)
+    shared = df.sparkSession.sparkContext.broadcast(_Shared(definition))
 
     def compute(column: pa.Array) -> dict:
-        counter = _counter(shared.value)
+        counter = shared.value.counter
         counts = [counter.count(t) if t else 0 for t in (v.as_py() for v in column)]
         return {"n_bytes": pc.fill_null(pc.binary_length(column), 0).cast(pa.int64()),
                 "n_tokens": np.array(counts, dtype=np.int64)}

@@ -39,6 +39,7 @@ def _digest(sha1: object) -> str:
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
+    path = re.sub(r"^s3[an]:", "s3:", path)  # Hadoop's names of the same store
     return fs.FileSystem.from_uri(path) if re.match(r"\w+:", path) else (fs.LocalFileSystem(), path)
 
 
