@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.digests import EMPTY, digests_in_order
 from txnrisk.llm.ranking import ranked
+from txnrisk.llm.texts import bound_batches
 from txnrisk.session import materialize
 
 DELETE, INSERT, REROLE, TRUNCATED = 2, 5, 1, 5
@@ -267,6 +268,7 @@ def repaired_turns(turns: DataFrame, plans: DataFrame) -> DataFrame:
     letter per turn.
     """
     both = plans.select("conv_id", "block", "audit").unionByName(_clean(turns), allowMissingColumns=True)
+    bound_batches(turns.sparkSession)
     ordered = both.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("block"), *_order()[1:])
     return ordered.select("conv_id", "audit", "role", "text").mapInArrow(
         _apply_edits, "conv_id long, place long, role string, text string")
