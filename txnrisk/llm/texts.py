@@ -17,7 +17,7 @@ def bound_batches(spark: SparkSession, size: str = "4m") -> None:
     Spark's own default allows 10,000 rows, which for long texts takes hundreds of
     megabytes per worker.
     """
-    if not spark.conf.get(_BATCH_BYTES, ""):
+    if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, size)
 
 
