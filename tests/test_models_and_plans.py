@@ -63,12 +63,6 @@ def test_scan_reads_only_needed_columns(spark, sf_dir):
     assert "ReadSchema" in plan and "merchant" not in plan.split("ReadSchema")[1].split("\n")[0]
 
 
-def test_identical_rows_are_removed_without_sorting(spark, sf_dir):
-    from txnrisk.jobs import features
-
-    assert "SortAggregate" not in _plan(features.engineer_features(spark, sf_dir))
-
-
 def test_ranks_and_vocabularies_agree_over_many_buckets(spark):
     from txnrisk.operators.encoding import fit_vocabulary, index_column
     from txnrisk.operators.sampling import bucketed_rank

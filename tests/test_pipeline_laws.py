@@ -45,7 +45,7 @@ def test_smote_counts_a_missing_category_as_a_value(spark):
     assert {r.kind for r in fake} == {"a", "b"}
     assert all((r.kind == "a") == (r.x < 50) for r in fake)
     # In small blocks every positive still finds neighbours.
-    assert smote_nc(df, ["x"], ["kind"], ratio=0.2, k=3, block=2).where("synthetic").count() == 30
+    assert smote_nc(df, ["x"], ["kind"], ratio=0.2, k=3, probes=1).where("synthetic").count() == 30
 
 
 def test_recurring_scoring_adds_each_transaction_once(spark, small_dir):

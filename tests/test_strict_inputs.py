@@ -43,7 +43,7 @@ def test_auc_of_counts_whose_product_exceeds_a_long(spark):
 
 def test_quantiles_of_more_values_than_one_range_holds(spark):
     rows = spark.range(5000).select((F.col("id") * 7919 % 5000).cast("double").alias("x"))
-    row = exact_quantiles(rows, ["x"], [0.25, 0.5, 1.0], rows_per_range=100).first()
+    row = exact_quantiles(rows.repartition(9), ["x"], [0.25, 0.5, 1.0]).first()
     assert list(row) == list(np.sort(np.arange(5000.0))[[1249, 2499, 4999]])
 
 

@@ -176,6 +176,33 @@ FROM base b LEFT JOIN name_genders n ON n.first_name = b.first
 """
 
 
+def resolve_missing_genders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two runs that fill missing genders through a function which fails for unknown names.
+
+    The function answers from the table of known names. Each run writes all
+    transactions. Returned is what became of every name over both runs.
+    """
+    base = _base(spark, data_dir, "first", "gender")
+    known = {r["first_name"]: r["gender"] for r in read_table(spark, data_dir, "name_genders").collect()}
+    root = work_dir(spark, "resolved-genders")
+    for run in (1, 2):
+        resolver = O.function_resolver(known.__getitem__, ("F", "M"), f"{root}/calls", "first")
+        O.impute_by_lookup(base, "first", "gender", resolver).write.parquet(f"{root}/transactions/run={run}")
+    calls = O.resolver_calls(spark, f"{root}/calls").groupBy(F.col("key").alias("first")).agg(
+        F.max_by("status", "called_at").alias("status"), F.max("answer").alias("gender"), F.count(F.lit(1)).cast("int").alias("calls"))
+    rows = base.where(O.missing_text("gender") & F.col("first").isNotNull()).groupBy("first").agg(F.count(F.lit(1)).alias("transactions"))
+    return calls.join(rows, "first").select("first", "status", "gender", "calls", "transactions")
+
+
+RESOLVE_MISSING_GENDERS_SQL = f"""
+WITH {S.BASE}, n AS (SELECT first_name, gender AS answer FROM name_genders)
+SELECT b.first, CASE WHEN n.first_name IS NULL THEN 'failed' WHEN n.answer IN ('F', 'M') THEN 'answered' ELSE 'invalid' END AS status,
+  CASE WHEN n.answer IN ('F', 'M') THEN n.answer END AS gender, CASE WHEN n.answer IN ('F', 'M') THEN 1 ELSE 2 END AS calls, count(*) AS transactions
+FROM base b LEFT JOIN n ON n.first_name = b.first
+WHERE (b.gender IS NULL OR trim(b.gender, ' ') = '') AND b.first IS NOT NULL GROUP BY ALL
+"""
+
+
 def normalize_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical category (lower, underscores) and gender (upper, trimmed) text."""
     return _raw(spark, data_dir).select(

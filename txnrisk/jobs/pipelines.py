@@ -16,7 +16,7 @@ from txnrisk.operators import metrics as M
 from txnrisk.operators.sampling import split_stratified, split_three_way, undersample, with_class_weight
 from txnrisk.plans import models as MD
 from txnrisk.plans import prepare as P
-from txnrisk.plans.features import RAW_INPUTS, engineer_features
+from txnrisk.plans.features import RAW_INPUTS, engineer_features, new_row_features
 from txnrisk.plans.recipe import prepared_run
 from txnrisk.session import checkpoint_root, configure, materialize, work_dir
 from txnrisk.sources import files as IO
@@ -173,13 +173,17 @@ def score_new(spark: SparkSession, base: DataFrame, model_path: str, store: str)
     """Score those of the given base rows that have no stored score, and append them to ``store``.
 
     Velocity counts all given rows, scored earlier or not. A repeated run adds nothing.
+    Of rows scored earlier only the ids are read, and the day before a new row of the
+    same card; so the work follows the new rows, not the history.
     """
-    scored = score_table(spark, base, model_path).select("txn_id", "probability")
+    new = base.select("txn_id", "cc_num", "unix_time")
     try:
-        scored = scored.join(spark.read.parquet(store).select("txn_id"), "txn_id", "left_anti")
+        new = new.join(spark.read.parquet(store).select("txn_id"), "txn_id", "left_anti")
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
+    new = materialize(new, "new-rows")
+    scored = score_engineered(spark, new_row_features(base, new), model_path).select("txn_id", "probability")
     # Written aside first, as a table can't be read and appended to at once.
     materialize(scored, "new-scores").write.mode("append").parquet(store)
 

@@ -8,13 +8,16 @@ operator, never one job per column, and applied as a single projection.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType, StringType
 
 from txnrisk.functions import columns as C
+from txnrisk.session import materialize
 
 
 def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
@@ -185,6 +188,55 @@ def impute_by_lookup(
     return df.where(~need).unionByName(filled)
 
 
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that jobs append to; empty before the first of them."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def resolver_calls(spark: SparkSession, store: str) -> DataFrame:
+    """Every call made by :func:`function_resolver`: ``key``, ``status``, ``answer``, ``error``, ``called_at``."""
+    return _stored(spark, store, "key string, status string, answer string, error string, called_at timestamp")
+
+
+def function_resolver(function: Callable[[str], str | None], answers: Sequence[str], store: str,
+                      key: str) -> Callable[[DataFrame], DataFrame]:
+    """A resolver that calls ``function`` on the workers, once per key without a stored answer.
+
+    Only values in ``answers`` are answers; any other return value makes the call
+    ``invalid``, and an error makes it ``failed``. Neither stops the job or touches other
+    keys, and both are called again by the next run. All calls are added to the table at
+    ``store``, with the message of an error, before their answers are used.
+    """
+
+    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for name in batch["key"]:
+                try:
+                    answer = function(name)
+                    found = answer in answers
+                    rows.append((name, "answered" if found else "invalid", answer if found else None, None))
+                except Exception as error:  # whatever a foreign function raises
+                    rows.append((name, "failed", None, f"{type(error).__name__}: {error}"))
+            yield pd.DataFrame(rows, columns=["key", "status", "answer", "error"])
+
+    def resolve(keys: DataFrame) -> DataFrame:
+        spark = keys.sparkSession
+        known = materialize(resolver_calls(spark, store).where("status = 'answered'").select("key", "answer"), "known-answers")
+        asked = keys.select(F.col(key).cast("string").alias("key")).distinct().join(known, "key", "left_anti")
+        calls = materialize(asked.mapInPandas(call, "key string, status string, answer string, error string"), "resolver-calls")
+        calls.withColumn("called_at", F.current_timestamp()).write.mode("append").parquet(store)
+        return known.unionByName(calls.where("status = 'answered'").select("key", "answer")).select(
+            F.col("key").alias(key), F.col("answer").alias("_answer"))
+
+    return resolve
+
+
 def table_resolver(table: DataFrame, table_key: str, table_value: str, key: str) -> Callable[[DataFrame], DataFrame]:
     """A resolver backed by a lookup table with one row per key."""
 

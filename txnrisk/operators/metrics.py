@@ -4,13 +4,9 @@ All functions take a frame with grouping columns (model, split, fold ...), a
 score in [0, 1] and a 0/1 label; a row is predicted positive when
 ``score >= threshold``.
 
-Curves need, for every distinct score, the labels scored below it. A single
-running window per model would put a whole model on one task, so
-``score_table`` works in two levels: rows are first counted per distinct
-score; the distinct scores fall into buckets cut at their approximate
-quantiles, whose small totals get prefix sums per group, and the running sums
-inside each bucket finish the job. The number of buckets follows the number of
-distinct scores, so the largest task stays the same size.
+Curves need, for every distinct score, the labels scored below it. Rows are first
+counted per distinct score; Spark sorts these into ranges, and running sums inside the
+ranges and over the ranges' totals finish the job. No task holds a whole model.
 """
 
 from __future__ import annotations
@@ -21,10 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import safe_ratio
-from txnrisk.session import materialize
-
-#: Distinct scores that share a bucket on average.
-SCORES_PER_BUCKET = 50_000
+from txnrisk.operators.ordering import with_sums_below
 
 
 def _g(group: Sequence[str]) -> list[str]:
@@ -62,8 +55,7 @@ def binary_metrics(df: DataFrame, group: Sequence[str], threshold: float = 0.5,
     return cm.select(*_g(group), "tn", "fp", "fn", "tp", *[v.alias(k) for k, v in r.items()])
 
 
-def score_table(df: DataFrame, group: Sequence[str], score: str = "score", label: str = "label",
-                scores_per_bucket: int = SCORES_PER_BUCKET) -> DataFrame:
+def score_table(df: DataFrame, group: Sequence[str], score: str = "score", label: str = "label") -> DataFrame:
     """One row per group and distinct score.
 
     Columns: group, ``score``, ``pos``/``neg`` (rows at this score),
@@ -74,36 +66,8 @@ def score_table(df: DataFrame, group: Sequence[str], score: str = "score", label
     counts = df.groupBy(*g, F.col(score).alias("score")).agg(
         F.count_if(y).alias("pos"), F.count_if(~y).alias("neg")
     )
-    counts = materialize(counts, "score-counts")
-    buckets = counts.count() // scores_per_bucket + 2
-    # Buckets are cut at approximate quantiles of each group's distinct scores, so
-    # scores crowded near 0 still spread over all buckets. One small row per group.
-    cuts = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(*g).agg(F.percentile_approx("score", cuts, 10 * buckets).alias("_cuts"))
-    keyed = counts.join(F.broadcast(bounds), g) if g else counts.crossJoin(F.broadcast(bounds))
-    counts = keyed.withColumn("_b", F.expr("size(filter(_cuts, x -> x <= score))")).drop("_cuts")
-    totals = counts.groupBy(*g, "_b").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
-    earlier = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*g)
-    offsets = totals.select(
-        *g,
-        "_b",
-        F.coalesce(F.sum("_bp").over(earlier), F.lit(0)).alias("_op"),
-        F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_on"),
-        F.sum("_bp").over(whole).alias("P"),
-        F.sum("_bn").over(whole).alias("N"),
-    )
-    inside = Window.partitionBy(*g, "_b").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    return counts.join(offsets, [*g, "_b"]).select(
-        *g,
-        "score",
-        "pos",
-        "neg",
-        (F.col("_op") + F.coalesce(F.sum("pos").over(inside), F.lit(0))).alias("pos_below"),
-        (F.col("_on") + F.coalesce(F.sum("neg").over(inside), F.lit(0))).alias("neg_below"),
-        "P",
-        "N",
-    )
+    sums = with_sums_below(counts, g, "score", ["pos", "neg"])
+    return sums.select(*g, "score", "pos", "neg", "pos_below", "neg_below", F.col("pos_all").alias("P"), F.col("neg_all").alias("N"))
 
 
 def roc_auc(table: DataFrame, group: Sequence[str]) -> DataFrame:

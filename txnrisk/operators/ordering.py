@@ -34,6 +34,27 @@ def global_row_number(df: DataFrame, major: str, minor: str, block: int = 4096)
     )
 
 
+def with_sums_below(df: DataFrame, group: list[str], order: str, values: list[str]) -> DataFrame:
+    """Add ``<value>_below`` and ``<value>_all``: sums over the group's rows that come before, and over the whole group.
+
+    ``order`` must leave no ties within a group. Spark sorts the rows into ranges of
+    about equal size and they are written once. Only the sums per range, one small row
+    each, are added up across ranges; a row costs the same however many ranges there are.
+    """
+    placed = materialize(df.orderBy(*group, order).withColumn("_place", F.monotonically_increasing_id()), "sorted-rows")
+    placed = placed.withColumn("_range", F.shiftright("_place", 33))
+    key = [*group, "_range"]
+    sums = placed.groupBy(*key).agg(*[F.sum(v).alias(v) for v in values])
+    whole = Window.partitionBy(*group)
+    earlier = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select(*key, *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_{v}") for v in values],
+                       *[F.sum(v).over(whole).alias(f"{v}_all") for v in values])
+    inside = Window.partitionBy(*key).orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    here = {f"{v}_below": F.coalesce(F.sum(v).over(inside), F.lit(0)) for v in values}
+    return placed.withColumns(here).join(sums, key).withColumns(
+        {f"{v}_below": F.col(f"{v}_below") + F.col(f"_{v}") for v in values}).drop("_place", "_range", *[f"_{v}" for v in values])
+
+
 def number_rows(df: DataFrame, *order: Column | str, name: str = "row_number") -> DataFrame:
     """Adds the position of each row (from 0) in ``order``, which should leave no ties.
 

@@ -4,30 +4,26 @@ The q-quantile of a column is the smallest present value v with at least a
 share q of the present values <= v (an observed value, never interpolated).
 Spark's ``percentile_disc`` gets it right but merges one count per distinct
 value in the final task of a global aggregate. Here every column becomes
-(column, value, count) rows by a distributed count; approximate quantiles cut
-each column's values into value ranges; the per-range totals (one row each) get running offsets, and running counts inside each range give
-every distinct value its exact cumulative count. The widest task holds one
-value range of one column, and the number of ranges follows the number of rows.
+(column, value, count) rows by a distributed count. Spark sorts these into ranges,
+and running sums of the counts tell where each quantile falls.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_RANGE = 250_000
+from txnrisk.operators.ordering import with_sums_below
 
 
-def exact_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float],
-                    rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def exact_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float]) -> DataFrame:
     """One row with ``<col>__q<j>`` = the qs[j]-quantile of each column (null when nothing is present).
 
     Columns are read as double; null and NaN are not present values.
     """
     cols, qs = list(cols), list(qs)
-    ranges = df.count() // rows_per_range + 2
     spark = df.sparkSession
     pairs = df.select(
         F.explode(F.array(*[
@@ -35,29 +31,13 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float],
         ])).alias("_p")
     ).select("_p._c", "_p._v").where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     counts = pairs.groupBy("_c", "_v").agg(F.count(F.lit(1)).alias("_n"))
-
-    # Range boundaries per column from approximate quantiles: one small row per column.
-    cuts = [i / ranges for i in range(1, ranges)]
-    bounds = counts.groupBy("_c").agg(F.percentile_approx("_v", cuts, 1000).alias("_b"))
-    ranged = counts.join(F.broadcast(bounds), "_c").withColumn(
-        "_r", F.expr("size(filter(_b, x -> x <= _v))")
-    ).drop("_b")
-
-    totals = ranged.groupBy("_c", "_r").agg(F.sum("_n").alias("_t"))
-    before = Window.partitionBy("_c").orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_c", "_r",
-        F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"),
-        F.sum("_t").over(Window.partitionBy("_c")).alias("_size"),
-    )
-    upto = Window.partitionBy("_c", "_r").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    cum = ranged.join(offsets, ["_c", "_r"]).withColumn("_cum", F.col("_off") + F.sum("_n").over(upto))
+    cum = with_sums_below(counts, ["_c"], "_v", ["_n"])
 
     # One target rank per quantile: a bounded broadcast side of len(qs) rows.
     targets = spark.createDataFrame([(j, float(q)) for j, q in enumerate(qs)], "_j int, _q double")
     hits = cum.crossJoin(F.broadcast(targets)).withColumn(
-        "_target", F.greatest(F.ceil(F.col("_q") * F.col("_size")), F.lit(1))
-    ).where((F.col("_cum") >= F.col("_target")) & (F.col("_cum") - F.col("_n") < F.col("_target")))
+        "_target", F.greatest(F.ceil(F.col("_q") * F.col("_n_all")), F.lit(1))
+    ).where((F.col("_n_below") + F.col("_n") >= F.col("_target")) & (F.col("_n_below") < F.col("_target")))
     keyed = hits.select(F.concat_ws("_", F.col("_c").cast("string"), F.col("_j").cast("string")).alias("_key"), "_v")
     names = {f"{i}_{j}": f"{c}__q{j}" for i, c in enumerate(cols) for j in range(len(qs))}
     out = keyed.groupBy().pivot("_key", list(names)).agg(F.first("_v"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions import columns as C
-from txnrisk.operators.history import card_history
+from txnrisk.operators.history import DAY_SECONDS, card_history
 
 #: Columns of the raw export that the row-local features read, and those of the whole table.
 ROW_INPUTS = ["trans_date_trans_time", "dob", "amt", "lat", "long", "merch_lat", "merch_long"]
@@ -70,6 +70,25 @@ def row_features(df: DataFrame) -> DataFrame:
     ).drop("_ts", "_dob")
 
 
+def new_row_features(base: DataFrame, new: DataFrame) -> DataFrame:
+    """Engineered rows of ``new`` (``txn_id``, ``cc_num``, ``unix_time`` of some base rows), late ones included.
+
+    A row's velocity depends on the card's rows of its own day and the day before. Only
+    these are read, by a range of time that the scan can skip files with. Equals
+    :func:`engineer_features` but for ``prior_frequency``, which needs all history and is null.
+    """
+    day = F.floor(F.col("unix_time") / DAY_SECONDS)
+    first, last = new.agg(F.min("unix_time"), F.max("unix_time")).first()
+    history = base.select("txn_id", "cc_num", "unix_time").where(
+        F.col("unix_time").between((first or 0) - DAY_SECONDS, last or 0))
+    days = new.select("cc_num", day.alias("_day")).union(new.select("cc_num", (day - 1).alias("_day"))).distinct()
+    history = card_history(history.withColumn("_day", day).join(days, ["cc_num", "_day"], "left_semi"))
+    feats = row_features(base.join(new.select("txn_id"), "txn_id", "left_semi")).withColumnsRenamed(
+        {"category": "merchant_category", "city_pop": "city_population"})
+    feats = feats.join(history.select("txn_id", F.col("velocity").alias("velocity_last_24h")), "txn_id", "left")
+    return feats.withColumn("prior_frequency", F.lit(None).cast("long")).select(*ENGINEERED_COLUMNS)
+
+
 def engineer_features(base: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Engineered table from base rows (one row per ``txn_id``)."""
     feats = row_features(base).withColumnsRenamed(

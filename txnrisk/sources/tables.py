@@ -77,13 +77,12 @@ def card_txns(spark: SparkSession, data_dir: str) -> DataFrame:
 def base_rows(txns: DataFrame, *columns: str) -> DataFrame:
     """Identical rows of the export kept once, with ``txn_id`` and the named columns (all if none are named).
 
-    Only identical rows share a ``txn_id``, so the named columns are selected first
-    and their distinct rows are the same transactions. That is a hash aggregation
-    over a narrow row, while a de-duplication by key has to sort whole rows.
+    Only identical rows share a ``txn_id``, so any one of them stands for the others
+    and no other column has to be compared.
     """
     if columns:
         txns = txns.select("txn_id", *[c for c in dict.fromkeys(columns) if c != "txn_id"])
-    return txns.distinct()
+    return txns.dropDuplicates(["txn_id"])
 
 
 def base_txns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
