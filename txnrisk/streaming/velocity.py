@@ -1,10 +1,10 @@
 """24-hour card velocity on a stream with keyed state.
 
-Range windows are not available on streams, so the seconds of a card's events are
-kept in ``applyInPandasWithState``. Time is cut into spans as long as the window.
-An event is counted in its own span, and its second is also kept in the next one,
-so every window lies within one span's state. A busy card is thereby spread over
-many small states, and none is ever cut short: an event may come at any later time.
+Range windows are not available on streams, so the number of a card's events per second
+is kept in a map state. Time is cut into spans as long as the window. An event is counted
+in its own span, and also in the next one, so every window lies within one span's state. A
+busy card is thereby spread over many small states, and none is ever cut short: an event
+may come at any later time. A micro-batch writes only the seconds that it touches.
 
 In every micro-batch a card's new events are taken in (partition, offset) order.
 For events that arrive in order the result equals the batch definition; a late
@@ -16,39 +16,45 @@ from __future__ import annotations
 import bisect
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import LongType, StructField, StructType
 
 DAY = 86400
 VELOCITY = "velocity_last_24h"
-STATE_SCHEMA = "times array<bigint>"
 
 
-def _velocity_fn(time_col: str, window: int, columns: list[str]):
-    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held = list(state.get[0]) if state.exists else []
-        known = len(held)
-        rows = pd.concat(list(batches)).sort_values(["partition", "offset"])
-        velocities = []
-        for t, own in zip(rows[time_col], rows["_own"], strict=True):
-            if key[0] is None or pd.isna(t):
-                velocities.append(None)
-                continue
-            t = int(t)
-            velocities.append(bisect.bisect_left(held, t) - bisect.bisect_left(held, t - window) if own else None)
+class SecondCounts(StatefulProcessor):
+    """Keeps a card's events per second of one span, and counts those in the window before each new event."""
+
+    def __init__(self, time_col: str, window: int, columns: list[str]):
+        self.time_col, self.window, self.columns = time_col, window, columns
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.counts = handle.getMapState("events_per_second", "second bigint", "events bigint")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+        events = sorted(rows, key=lambda r: (r["partition"], r["offset"]))
+        result = Row(*self.columns, VELOCITY)
+        if key[0] is None or events[0][self.time_col] is None:
+            for row in events:
+                yield result(*[row[c] for c in self.columns], None)
+            return
+        counts = {second: n for (second,), (n,) in self.counts.iterator()}
+        held = sorted(second for second, n in counts.items() for _ in range(n))
+        for row in events:
+            t = row[self.time_col]
+            if row["_own"]:
+                velocity = bisect.bisect_left(held, t) - bisect.bisect_left(held, t - self.window)
+                yield result(*[row[c] for c in self.columns], velocity)
             bisect.insort(held, t)
-        if len(held) > known:
-            state.update((held,))
-        out = rows[columns].copy()
-        out[VELOCITY] = pd.array(velocities, dtype="Int64")
-        own_rows = rows["_own"].astype(bool)
-        if own_rows.any():
-            yield out[own_rows]
+            counts[t] = counts.get(t, 0) + 1
+        for t in {row[self.time_col] for row in events}:
+            self.counts.updateValue((t,), (counts[t],))
 
-    return fn
+    def close(self) -> None:
+        pass
 
 
 def with_stream_velocity(events: DataFrame, card: str = "cc_num", time_col: str = "unix_time",
@@ -65,5 +71,5 @@ def with_stream_velocity(events: DataFrame, card: str = "cc_num", time_col: str
     # Events without a card or time need no state; their offsets spread them over the tasks.
     placed = F.coalesce(placed, F.array(F.col("offset")))
     spread = events.select(*columns, F.posexplode(placed).alias("_copy", "_span")).withColumn("_own", F.col("_copy") == 0)
-    return spread.groupBy(card, "_span").applyInPandasWithState(
-        _velocity_fn(time_col, window, columns), schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return spread.groupBy(card, "_span").transformWithState(
+        SecondCounts(time_col, window, columns), schema, "append", "none")
