@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import itertools
 import random
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -100,19 +101,22 @@ def fit_model(spark: SparkSession, data_dir: str, model_types: tuple[str, ...] =
     return out
 
 
-def _fold_scores(train: DataFrame, folds: list[int], model_type: str, root: str, parallelism: int = 3) -> DataFrame:
-    """Fit on all folds but k and score fold k, for each k; saves each fold's model."""
+def fold_scores(train: DataFrame, fit: Callable[[DataFrame], PipelineModel], root: str, fold: str = "fold",
+                folds: int = 6, parallelism: int = 3) -> DataFrame:
+    """Each training row scored by a model that ``fit`` made without the row's fold; the models are saved.
+
+    Whatever ``fit`` does to its rows (weighting, oversampling) stays inside the training folds.
+    """
 
     def one(k: int) -> DataFrame:
-        fit_rows = train.where(F.col("fold") != k)
-        model = MD.fit(with_class_weight(fit_rows, "label", "weight"), model_type, "weight")
+        model = fit(train.where(F.col(fold) != k))
         MD.save(train.sparkSession, model, f"{root}/fold={k}")
-        return MD.fraud_probability(model, train.where(F.col("fold") == k)).select(
-            "txn_id", "fold", "label", "probability"
+        return MD.fraud_probability(model, train.where(F.col(fold) == k)).select(
+            "txn_id", fold, "label", "probability"
         )
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        scored = list(pool.map(one, folds))
+        scored = list(pool.map(one, range(folds)))
     out = scored[0]
     for s in scored[1:]:
         out = out.unionByName(s)
@@ -123,7 +127,7 @@ def cross_validate(spark: SparkSession, data_dir: str, model_type: str = "gbt")
     """Six-fold cross-validation by F1; the best fold's model is kept, not refitted."""
     train, _ = _train_test(spark, data_dir)
     root = work_dir(spark, "cv-models")
-    scored = _fold_scores(train, list(range(6)), model_type, root)
+    scored = fold_scores(train, lambda rows: MD.fit(with_class_weight(rows, "label", "weight"), model_type, "weight"), root)
     m = M.binary_metrics(scored, ["fold"], 0.5, "probability", "label")
     auc = M.roc_auc(M.score_table(scored, ["fold"], "probability", "label"), ["fold"])
     per = m.join(auc, "fold").select(
@@ -285,7 +289,7 @@ def _coded_rows(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     logs = {log: F.coalesce(C.log1p_guarded(F.col(c)), F.lit(0.0)) for log, c in LOGS.items()}
     codes = {f"{c}_binned": B.ordinal_expr(B.bin_expr(c, bins), names).cast("double") for c, (bins, names) in CODES.items()}
     coded = fill.transform(rows).withColumns(logs | codes)
-    coded = materialize(coded.select("txn_id", "split", *LOGS, *CODED, *TEXT_CODES, "label"), "coded-rows")
+    coded = materialize(coded.select("txn_id", "split", "fold", *LOGS, *CODED, *TEXT_CODES, "label"), "coded-rows")
     return {split: coded.where(F.col("split") == split).drop("split") for split in ("train", "validation", "test")}
 
 
@@ -296,26 +300,44 @@ def oversample_smotenc(spark: SparkSession, data_dir: str, ratio: float = 0.1, s
         "txn_id", "synthetic", "label", *LOGS, *CODED, *TEXT_CODES)
 
 
-def compare_imbalance(spark: SparkSession, data_dir: str, seed: int = MD.SEED) -> DataFrame:
-    """Class weighting vs SMOTE-NC vs SMOTE-NC with a validation-tuned threshold, on one test set."""
+def fit_weighted(rows: DataFrame) -> PipelineModel:
+    """Boosted trees on coded rows, frauds weighted by negatives / positives."""
+    return MD.fit(with_class_weight(rows, "label", "weight"), "gbt", "weight", [*LOGS, *CODED])
+
+
+def fit_oversampled(rows: DataFrame, seed: int = MD.SEED) -> PipelineModel:
+    """Boosted trees on coded rows plus the synthetic frauds made from these rows alone."""
+    more = smote_nc(rows, list(LOGS), [*CODED, *TEXT_CODES], "label", "txn_id", seed=seed)
+    return MD.fit(materialize(more, "oversampled"), "gbt", numeric=[*LOGS, *CODED])
+
+
+def compare_imbalance(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
+    """Class weighting, SMOTE-NC, and SMOTE-NC with a validation-tuned threshold, on one test set and by cross-validation.
+
+    Each training fold is oversampled on its own, so no synthetic row comes from or lies in the
+    fold that is scored. ``cv_f1`` and ``cv_roc_auc`` are means over the folds.
+    """
     rows = _coded_rows(spark, data_dir)
-    train, val, test = rows["train"], rows["validation"], rows["test"]
-    numeric = [*LOGS, *CODED]
-    weighted = MD.fit(with_class_weight(train, "label", "weight"), "gbt", "weight", numeric)
-    smoted = smote_nc(train, list(LOGS), [*CODED, *TEXT_CODES], "label", "txn_id", seed=seed)
-    oversampled = MD.fit(materialize(smoted, "oversampled"), "gbt", numeric=numeric)
-    sweep = M.f1_sweep(MD.fraud_probability(oversampled, val).withColumn("_g", F.lit(1)), ["_g"], 100,
-                       "probability", "label")
-    tuned = float(sweep.where("is_best").first()["threshold"])
+    train = rows["train"].withColumn("fold", F.pmod("fold", F.lit(folds)))
+    root = work_dir(spark, "imbalance-folds")
+    models, held_out = {}, {}
+    for name, fit in (("class_weight", fit_weighted), ("smote_nc", fit_oversampled)):
+        models[name] = fit(train)
+        held_out[name] = materialize(fold_scores(train, fit, f"{root}/{name}", folds=folds), "fold-scores")
+    validation = MD.fraud_probability(models["smote_nc"], rows["validation"]).withColumn("_g", F.lit(1))
+    best = M.f1_sweep(validation, ["_g"], 100, "probability", "label").where("is_best").first()
+    tuned = float(best["threshold"]) if best else 0.5
     parts = []
-    for name, model, t in (("class_weight", weighted, 0.5), ("smote_nc", oversampled, 0.5),
-                           ("smote_nc_tuned", oversampled, tuned)):
-        scored = MD.fraud_probability(model, test).withColumn("_g", F.lit(1))
-        m = M.binary_metrics(scored, ["_g"], t, "probability", "label")
-        auc = M.roc_auc(M.score_table(scored, ["_g"], "probability", "label"), ["_g"])
-        parts.append(m.join(auc, "_g").select(
-            F.lit(name).alias("approach"), F.lit(t).alias("threshold"), "tp", "fp", "fn", "tn",
-            "precision", "recall", "f1", "roc_auc"))
+    for approach, name, t in (("class_weight", "class_weight", 0.5), ("smote_nc", "smote_nc", 0.5),
+                              ("smote_nc_tuned", "smote_nc", tuned)):
+        table = M.score_table(MD.fraud_probability(models[name], rows["test"]), [], "probability", "label")
+        cv = M.score_table(held_out[name], ["fold"], "probability", "label")
+        cv = M.table_metrics(cv, ["fold"], t).join(M.roc_auc(cv, ["fold"]), "fold").agg(
+            F.avg("f1").alias("cv_f1"), F.avg("roc_auc").alias("cv_roc_auc"))
+        # Three tables of one row each.
+        parts.append(M.table_metrics(table, [], t).crossJoin(M.roc_auc(table, [])).crossJoin(cv).select(
+            F.lit(approach).alias("approach"), F.lit(t).alias("threshold"), "tp", "fp", "fn", "tn",
+            "precision", "recall", "f1", "roc_auc", "cv_f1", "cv_roc_auc"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
