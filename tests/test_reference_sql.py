@@ -24,6 +24,7 @@ MODULES = [
     "txnrisk.jobs.streams",
     "txnrisk.jobs.pipelines",
     "txnrisk.jobs.drift",
+    "txnrisk.jobs.investigation",
 ]
 
 

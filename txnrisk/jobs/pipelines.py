@@ -97,6 +97,13 @@ def _fit_with_policy(rows: DataFrame, target_precision: float, seed: int) -> tup
     return model, float(policy["decision_threshold"]), float(policy["review_threshold"])
 
 
+def fit_on_past(past: DataFrame, target_precision: float = 0.70, seed: int = 42) -> tuple[PipelineModel, float, float]:
+    """The training job's model and thresholds from ``past`` rows, 15 % of which serve for validation."""
+    past = split_stratified(past, "label", 0.15, "txn_id", seed)
+    past = materialize(past.replace({"test": "validation"}, subset=["split"]), "earlier-rows")
+    return _fit_with_policy(past, target_precision, seed)
+
+
 def train_and_evaluate(spark: SparkSession, data_dir: str, target_precision: float = 0.70,
                        seed: int = 42) -> DataFrame:
     """Training job: stratified splits, undersampling, boosted trees, thresholds on validation,
@@ -219,9 +226,7 @@ def rolling_backtest(spark: SparkSession, data_dir: str, target_precision: float
     spark.createDataFrame([], schema).write.parquet(f"{store}/none")
     stored = [f"{store}/none"]
     for m in months.where("train_frauds > 0 and train_frauds < train_rows").orderBy("month").collect():
-        past = split_stratified(rows.where(F.col("month") < m["month"]), "label", 0.15, "txn_id", seed)
-        past = materialize(past.replace({"test": "validation"}, subset=["split"]), "earlier-months")
-        model, decision, _ = _fit_with_policy(past, target_precision, seed)
+        model, decision, _ = fit_on_past(rows.where(F.col("month") < m["month"]), target_precision, seed)
         scored = MD.fraud_probability(model, rows.where(F.col("month") == m["month"]))
         stored.append(f"{store}/{m['month']}")
         scored.select("txn_id", "label", "probability", F.lit(decision).alias("decision_threshold"), "month").write.parquet(stored[-1])
