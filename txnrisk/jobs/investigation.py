@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions import columns as C
 from txnrisk.jobs import sql as S
+from txnrisk.jobs.models import training_table
+from txnrisk.jobs.pipelines import fit_with_policy
 from txnrisk.operators.calibration import calibrate, fit_calibration
 from txnrisk.operators.history import DAY_SECONDS
+from txnrisk.plans import models as MD
+from txnrisk.plans.reasons import strongest_inputs, typical_values
 from txnrisk.session import configure, materialize, work_dir
 from txnrisk.sources import messages as MS
 from txnrisk.sources.tables import card_txns, read_table, txn_scores
@@ -130,3 +134,13 @@ k AS (SELECT card, c, min(t) AS opened, max(t) AS closed, count(*) AS flagged, c
 SELECT card, opened, closed, flagged, blocked, amount, prob,
   (SELECT count(*) FROM d WHERE d.card = k.card AND NOT flag AND label = 1 AND t BETWEEN opened AND closed) FROM k
 """
+
+
+def explain_flagged(spark: SparkSession, data_dir: str, target_precision: float = 0.70, seed: int = 42) -> DataFrame:
+    """For each test transaction that a fraud model flags for review, the three inputs that raised its probability most."""
+    rows = training_table(spark, data_dir)
+    model, _, review = fit_with_policy(rows, target_precision, seed)
+    flagged = MD.fraud_probability(model, rows.where(F.col("split") == "test")).where(F.col("probability") >= review)
+    typical = typical_values(rows.where(F.col("split") == "train"))
+    return strongest_inputs(model, flagged, typical).select(
+        "txn_id", "rank", "input", "probability", "probability_without", "effect", F.lit(review).alias("review_threshold"))

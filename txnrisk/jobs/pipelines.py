@@ -83,7 +83,7 @@ UNION ALL SELECT 'B', txn_id, a, p, CASE WHEN a > -1 THEN ln(1 + a) END FROM b1
 """
 
 
-def _fit_with_policy(rows: DataFrame, target_precision: float, seed: int) -> tuple[PipelineModel, float, float]:
+def fit_with_policy(rows: DataFrame, target_precision: float, seed: int) -> tuple[PipelineModel, float, float]:
     """Boosted trees on the undersampled training rows, thresholds on the validation rows."""
     train = undersample(rows.where(F.col("split") == "train"), "label", 20, "txn_id", seed)
     # Trees draw rows by their place, so rows are put in places that depend on nothing but their keys.
@@ -101,7 +101,7 @@ def fit_on_past(past: DataFrame, target_precision: float = 0.70, seed: int = 42)
     """The training job's model and thresholds from ``past`` rows, 15 % of which serve for validation."""
     past = split_stratified(past, "label", 0.15, "txn_id", seed)
     past = materialize(past.replace({"test": "validation"}, subset=["split"]), "earlier-rows")
-    return _fit_with_policy(past, target_precision, seed)
+    return fit_with_policy(past, target_precision, seed)
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str, target_precision: float = 0.70,
@@ -115,7 +115,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, target_precision: flo
     root = work_dir(spark, "training")
     rows.select("txn_id", "split").write.mode("overwrite").parquet(f"{root}/splits")
 
-    model, decision, review = _fit_with_policy(rows, target_precision, seed)
+    model, decision, review = fit_with_policy(rows, target_precision, seed)
     MD.save(spark, model, f"{root}/model", decision, review, target_precision,
             params={"model": "gbt", "maxIter": 20, "maxDepth": 8})
 
