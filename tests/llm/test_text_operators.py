@@ -176,6 +176,24 @@ def test_similar_vectors_match_all_pairs(spark, monkeypatch):
         (n, r, r == i) for i, (n, r) in enumerate(zip(links, root, strict=True))]
 
 
+def test_vectors_are_handed_to_many_tiles_in_small_batches(monkeypatch):
+    monkeypatch.setattr(similar_vectors, "SLICE", 100)
+    keys = np.random.default_rng(3).normal(size=(50, 2)) * 0.2
+    columns = {"id": pa.array(range(50)), "copies": pa.array([1] * 50), "size": pa.array([32] * 50, pa.int32()),
+               "vector": pa.array([bytes(256)] * 50), "keys": pa.array(keys.tolist())}
+    cuts = {(32, b): np.linspace(-0.5, 0.5, 40) for b in range(2)}
+    found = list(similar_vectors._in_tiles(pa.RecordBatch.from_pydict(columns), cuts, 0.2))
+    assert max(part.num_rows for part in found) <= 100 < sum(part.num_rows for part in found)
+    rows = pa.Table.from_batches(found).to_pylist()
+    edges, reach = [-np.inf, *cuts[32, 0], np.inf], 0.1**0.5 + similar_vectors.ROUNDING
+    for block in range(2):
+        for i, key in enumerate(keys[:, block]):
+            own = next(t for t in range(41) if edges[t] <= key < edges[t + 1])
+            met = [t for t in range(41) if edges[t] <= edges[own + 1] + reach and edges[t + 1] > edges[own] - reach]
+            got = [(r["i"], r["j"]) for r in rows if (r["id"], r["block"]) == (i, block)]
+            assert got == [(min(own, t), max(own, t)) for t in met]
+
+
 def test_archives_return_what_was_written(spark):
     pages = [(1, "http://a", "x" * 1200), (2, "http://b\r\nX: y", "x" * 1200), (3, None, "é" * 700), (4, "http://d", None), (5, "http://e", ""), (6, "u", "same"), (7, "u", "same")]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
