@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import duckdb
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from txnrisk.jobs import streams as ST
+from txnrisk.streaming.velocity import SecondCounts
 
 
 def test_stream_velocity_lies_between_seen_and_full(spark, sf_dir):
@@ -31,6 +33,39 @@ def test_stream_velocity_lies_between_seen_and_full(spark, sf_dir):
             assert got[event_id] == full_n
 
 
+def test_a_long_backlog_takes_no_more_micro_batches_than_a_short_one():
+    for backlog in (0, 1, 499, 12_000, 121_210, 4_000_000):
+        assert backlog / ST.messages_per_batch(backlog) <= 20
+
+
+def test_card_history_is_read_and_extended_once_per_micro_batch():
+    class State:
+        """Stands for the state store and counts the calls."""
+
+        rows, calls = [(50, 2), (200, 1)], 0
+
+        def getListState(self, *_):
+            return self
+
+        def get(self):
+            self.calls += 1
+            return iter(list(self.rows))
+
+        def appendList(self, rows):
+            self.calls += 1
+            self.rows = self.rows + rows
+
+    state, columns = State(), ["partition", "offset", "t", "_own"]
+    processor = SecondCounts("t", 100, columns)
+    processor.init(state)
+    event = Row(*columns)
+    arrived = [event(0, 3, 300, True), event(0, 1, 150, True), event(0, 2, 150, True), event(0, 4, 210, False)]
+    found = [(r.offset, r.velocity_last_24h) for r in processor.handleInputRows((1, 0), iter(arrived), None)]
+    assert found == [(1, 2), (2, 2), (3, 1)]
+    assert sorted(state.rows) == [(50, 2), (150, 2), (200, 1), (210, 1), (300, 1)]
+    assert state.calls == 2
+
+
 def test_scored_sink_publishes_each_event_once(spark, sf_dir):
     out = ST.scored_sink(spark, sf_dir)
     assert out.count() == out.select("event_id").distinct().count()

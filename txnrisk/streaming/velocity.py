@@ -1,10 +1,11 @@
 """24-hour card velocity on a stream with keyed state.
 
 Range windows are not available on streams, so the number of a card's events per second
-is kept in a map state. Time is cut into spans as long as the window. An event is counted
+is kept in a list state. Time is cut into spans as long as the window. An event is counted
 in its own span, and also in the next one, so every window lies within one span's state. A
 busy card is thereby spread over many small states, and none is ever cut short: an event
-may come at any later time. A micro-batch writes only the seconds that it touches.
+may come at any later time. A micro-batch appends only the seconds that it touches, all in
+one call, since every call to the state store has a price of its own.
 
 In every micro-batch a card's new events are taken in (partition, offset) order.
 For events that arrive in order the result equals the batch definition; a late
@@ -14,6 +15,7 @@ event is scored on the history already held, and earlier outputs are not revised
 from __future__ import annotations
 
 import bisect
+from collections import Counter
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Row
@@ -32,7 +34,7 @@ class SecondCounts(StatefulProcessor):
         self.time_col, self.window, self.columns = time_col, window, columns
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.counts = handle.getMapState("events_per_second", "second bigint", "events bigint")
+        self.counts = handle.getListState("events_per_second", "second bigint, events bigint")
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
         events = sorted(rows, key=lambda r: (r["partition"], r["offset"]))
@@ -41,17 +43,14 @@ class SecondCounts(StatefulProcessor):
             for row in events:
                 yield result(*[row[c] for c in self.columns], None)
             return
-        counts = {second: n for (second,), (n,) in self.counts.iterator()}
-        held = sorted(second for second, n in counts.items() for _ in range(n))
+        held = sorted(second for second, n in self.counts.get() for _ in range(n))
         for row in events:
             t = row[self.time_col]
             if row["_own"]:
                 velocity = bisect.bisect_left(held, t) - bisect.bisect_left(held, t - self.window)
                 yield result(*[row[c] for c in self.columns], velocity)
             bisect.insort(held, t)
-            counts[t] = counts.get(t, 0) + 1
-        for t in {row[self.time_col] for row in events}:
-            self.counts.updateValue((t,), (counts[t],))
+        self.counts.appendList(list(Counter(row[self.time_col] for row in events).items()))
 
     def close(self) -> None:
         pass
