@@ -50,3 +50,15 @@ def test_sums_below_equal_a_window_over_the_group(spark):
     found = with_sums_below(rows.repartition(5), ["g"], "at", ["v"]).toPandas().sort_values(["g", "at"])
     by_group = found.groupby("g")["v"]
     assert (found["v_below"] == by_group.cumsum() - found["v"]).all() and (found["v_all"] == by_group.transform("sum")).all()
+
+
+def test_rows_are_deduplicated_once_for_all_formats(spark, small_dir, monkeypatch):
+    save, plans = io.IO.save, []
+
+    def recorded(df, path, **options):
+        plans.append(df._jdf.queryExecution().toString())
+        save(df, path, **options)
+
+    monkeypatch.setattr(io.IO, "save", recorded)
+    assert io.sink_by_format(spark, small_dir).count() == len(plans) == 15
+    assert not any("Deduplicate" in plan for plan in plans)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from txnrisk.functions import columns as C
 from txnrisk.sources import files as IO
 from txnrisk.sources.tables import RAW_TXN_SCHEMA, base_txns, card_txns, split_labels, txn_scores
-from txnrisk.session import configure, work_dir
+from txnrisk.session import configure, materialize, work_dir
 
 
 def _summary(df: DataFrame, label: str) -> DataFrame:
@@ -61,9 +61,13 @@ _STEP_SCHEMA = "format string, step string, rows bigint, failed boolean"
 
 
 def sink_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each format through the save modes error, append, ignore, error again and overwrite."""
+    """Each format through the save modes error, append, ignore, error again and overwrite.
+
+    The rows are de-duplicated once for all writes. Rows of a card lie side by side, as they share
+    most of their texts, and every format is compressed.
+    """
     configure(spark)
-    base = base_txns(spark, data_dir)
+    base = materialize(base_txns(spark, data_dir).sortWithinPartitions("cc_num", "unix_time"), "sink-rows")
     root = work_dir(spark, "sinks")
     results = []
     for fmt in ("parquet", "csv", "json"):
@@ -77,7 +81,7 @@ def sink_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
                            ("overwrite", "overwrite")):
             failed = False
             try:
-                IO.save(base, path, mode=mode)
+                IO.save(base, path, mode=mode, compression="gzip")
             except Exception as exc:
                 if "already exists" not in str(exc).lower() and "PATH_ALREADY_EXISTS" not in str(exc):
                     raise
