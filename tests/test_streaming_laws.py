@@ -7,7 +7,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from txnrisk.jobs import streams as ST
-from txnrisk.streaming.velocity import SecondCounts
+from txnrisk.streaming.velocity import SecondCounts, spans_of
 
 
 def test_stream_velocity_lies_between_seen_and_full(spark, sf_dir):
@@ -36,6 +36,7 @@ def test_stream_velocity_lies_between_seen_and_full(spark, sf_dir):
 def test_a_long_backlog_takes_no_more_micro_batches_than_a_short_one():
     for backlog in (0, 1, 499, 12_000, 121_210, 4_000_000):
         assert backlog / ST.messages_per_batch(backlog) <= 20
+    assert 121_210 / ST.messages_per_batch(121_210) <= 5
 
 
 def test_card_history_is_read_and_extended_once_per_micro_batch():
@@ -66,6 +67,14 @@ def test_card_history_is_read_and_extended_once_per_micro_batch():
     assert state.calls == 2
 
 
+def test_few_events_belong_to_the_state_of_two_spans(spark):
+    window = 24
+    placed = {r.t: r.spans for r in spark.range(-8 * window, 24 * window).select(
+        F.col("id").alias("t"), spans_of(F.col("id"), window).alias("spans")).collect()}
+    assert all(placed[t][0] in placed[s] for t in placed for s in range(t - window, t) if s in placed)
+    assert sum(len(spans) for spans in placed.values()) < 1.2 * len(placed)
+
+
 def test_scored_sink_publishes_each_event_once(spark, sf_dir):
     out = ST.scored_sink(spark, sf_dir)
     assert out.count() == out.select("event_id").distinct().count()

@@ -1,10 +1,11 @@
 """24-hour card velocity on a stream with keyed state.
 
 Range windows are not available on streams, so the number of a card's events per second
-is kept in a list state. Time is cut into spans as long as the window. An event is counted
-in its own span, and also in the next one, so every window lies within one span's state. A
-busy card is thereby spread over many small states, and none is ever cut short: an event
-may come at any later time. A micro-batch appends only the seconds that it touches, all in
+is kept in a list state. Time is cut into spans of eight windows. An event is counted in its
+own span, and also in the next one if a window of that span can reach back to it, so every
+window lies within one span's state, and few events are sent to two states. A busy card is
+thereby spread over many small states, and none is ever cut short: an event may come at any
+later time. A micro-batch appends only the seconds that it touches, all in
 one call, since every call to the state store has a price of its own.
 
 In every micro-batch a card's new events are taken in (partition, offset) order.
@@ -18,12 +19,13 @@ import bisect
 from collections import Counter
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import LongType, StructField, StructType
 
 DAY = 86400
+SPAN_WINDOWS = 8
 VELOCITY = "velocity_last_24h"
 
 
@@ -56,6 +58,12 @@ class SecondCounts(StatefulProcessor):
         pass
 
 
+def spans_of(second: Column, window: int) -> Column:
+    """The spans whose state an event of this second belongs to, its own first."""
+    length = window * SPAN_WINDOWS
+    return F.sequence(F.floor(second / length), F.floor((second + window) / length))
+
+
 def with_stream_velocity(events: DataFrame, card: str = "cc_num", time_col: str = "unix_time",
                          window: int = DAY) -> DataFrame:
     """``events`` plus ``velocity_last_24h`` from per-card state; null without a card or time.
@@ -65,8 +73,7 @@ def with_stream_velocity(events: DataFrame, card: str = "cc_num", time_col: str
     """
     columns = [c for c in events.columns if c != VELOCITY]
     schema = StructType([f for f in events.schema.fields if f.name != VELOCITY] + [StructField(VELOCITY, LongType())])
-    span = F.floor(F.col(time_col) / window)
-    placed = F.when(F.col(card).isNotNull() & F.col(time_col).isNotNull(), F.array(span, span + 1))
+    placed = F.when(F.col(card).isNotNull() & F.col(time_col).isNotNull(), spans_of(F.col(time_col), window))
     # Events without a card or time need no state; their offsets spread them over the tasks.
     placed = F.coalesce(placed, F.array(F.col("offset")))
     spread = events.select(*columns, F.posexplode(placed).alias("_copy", "_span")).withColumn("_own", F.col("_copy") == 0)
