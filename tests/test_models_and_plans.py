@@ -54,6 +54,8 @@ def test_feature_plan_has_no_python_and_no_card_only_window(spark, sf_dir):
     hist = _plan(card_history(base))
     assert "hashpartitioning(_c#" in hist.replace(" ", "")
     assert "hashpartitioning(cc_num" not in hist
+    # No second row per transaction only to look up where its window begins.
+    assert "Union" not in hist
 
 
 def test_scan_reads_only_needed_columns(spark, sf_dir):
