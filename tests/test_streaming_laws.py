@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import duckdb
+import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -33,6 +34,33 @@ def test_stream_velocity_lies_between_seen_and_full(spark, sf_dir):
             assert got[event_id] == full_n
 
 
+def test_small_batches_are_read_side_by_side_and_no_message_twice(spark, tmp_path):
+    for name, offsets in (("few", range(3)), ("many", range(7, 2007))):
+        rows = [("k", "{}", "t", o % 2, o) for o in offsets]
+        messages = spark.createDataFrame(rows, "key string, value string, topic string, partition int, offset long")
+        messages.withColumn("timestamp", F.timestamp_seconds("offset")).write.parquet(f"{tmp_path}/{name}/txn_messages.parquet")
+        queries, busiest = [], []
+        start = ST.run_with_restart
+
+        def watched(begin):
+            def noted():
+                query = begin()
+                queries.append(query)
+                busiest.append(sum(q.isActive for q in list(queries)))
+                return query
+
+            start(noted)
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(ST, "run_with_restart", watched)
+            got = {r.partition: r for r in ST.stream_source(spark, f"{tmp_path}/{name}").collect()}
+        for partition in range(2):
+            own = [o for o in offsets if o % 2 == partition]
+            assert tuple(got[partition]) == (partition, len(own), min(own), max(own), len(own))
+        assert max(busiest) > 1
+        assert all(p["numInputRows"] <= 50 for q in queries for p in q.recentProgress)
+
+
 def test_a_long_backlog_takes_no_more_micro_batches_than_a_short_one():
     for backlog in (0, 1, 499, 12_000, 121_210, 4_000_000):
         assert backlog / ST.messages_per_batch(backlog) <= 20
