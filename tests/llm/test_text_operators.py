@@ -176,6 +176,20 @@ def test_similar_vectors_match_all_pairs(spark, monkeypatch):
         (n, r, r == i) for i, (n, r) in enumerate(zip(links, root, strict=True))]
 
 
+def test_long_vectors_are_compared_in_few_blocks():
+    assert [len(similar_vectors.block_bounds(size)) - 1 for size in (1, 16, 32, 64, 768)] == [1, 1, 2, 2, 2]
+
+
+def test_near_vectors_are_found_once(monkeypatch):
+    monkeypatch.setattr(similar_vectors, "STRIPE", 7)
+    left, right = np.random.default_rng(5).normal(size=(2, 40, 3))
+    for other in (None, right):
+        far = np.square(left[:, None] - (left if other is None else other)).sum(axis=2)
+        want = [(i, j) for i, j in np.argwhere(far <= 1.5) if other is not None or i < j]
+        found = [pair for x, y in similar_vectors._near_pairs(left, other, 1.5) for pair in zip(x, y, strict=True)]
+        assert sorted(found) == want
+
+
 def test_vectors_are_handed_to_many_tiles_in_small_batches(monkeypatch):
     monkeypatch.setattr(similar_vectors, "SLICE", 100)
     keys = np.random.default_rng(3).normal(size=(50, 2)) * 0.2
