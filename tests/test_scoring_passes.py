@@ -28,3 +28,5 @@ def test_each_row_is_scored_once_by_each_model(spark, monkeypatch):
     monkeypatch.setattr(MD, "load", lambda *_: (None, {}))
     folds = MO.cross_validate(spark, "").collect()
     assert (len(folds), sum(r["rows"] for r in folds), scored.value) == (6, 60, 60)
+    fitted = MO.fit_model(spark, "", ("lr", "gbt")).collect()
+    assert ([r["rows_used"] for r in fitted], scored.value) == ([60, 60], 180)
