@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from txnrisk.jobs import models as MO
+from txnrisk.plans.stages import FillImputer
 
 
 def _fold_counts(spark, sf_dir):
@@ -44,3 +45,10 @@ def test_grid_search_ranks_every_combination(spark, sf_dir):
 
 def test_random_search_ranks_the_drawn_settings(spark, sf_dir):
     _assert_ranked(MO.random_search(spark, sf_dir, n_iter=2).collect(), 2)
+
+
+def test_a_search_prepares_each_fold_once_for_all_settings(spark, sf_dir, monkeypatch):
+    fitted, fit = [], FillImputer._fit
+    monkeypatch.setattr(FillImputer, "_fit", lambda self, rows: fitted.append(1) or fit(self, rows))
+    MO.random_search(spark, sf_dir, n_iter=2)
+    assert len(fitted) == 3 + 1  # three folds, and all rows for the best setting
