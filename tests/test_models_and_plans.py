@@ -74,3 +74,14 @@ def test_ranks_and_vocabularies_agree_over_many_buckets(spark):
     assert ranked.where("_rank <> id").isEmpty() and ranked.count() == 3000
     indexed = index_column(df, "v", fit_vocabulary(df.where("id < 2000"), "v"), "code")
     assert indexed.where("code <> least(id, 2000)").isEmpty() and indexed.count() == 3000
+
+
+def test_the_first_rows_of_each_group_are_ranked_without_the_others(spark):
+    from txnrisk.operators.sampling import bucketed_rank
+
+    df = spark.range(3000).select("id", (F.col("id") % 2).alias("g"), (F.col("id") / 3000).alias("u"))
+    wanted = spark.range(450, 451).toDF("n")
+    first = bucketed_rank(df, ["g"], "u", "id", rows_per_bucket=100, first=wanted)
+    every = bucketed_rank(df, ["g"], "u", "id", rows_per_bucket=100).where("_rank < 450")
+    assert first.columns == every.columns and first.count() == 900
+    assert first.exceptAll(every).isEmpty()

@@ -85,11 +85,14 @@ UNION ALL SELECT 'B', txn_id, a, p, CASE WHEN a > -1 THEN ln(1 + a) END FROM b1
 
 def fit_with_policy(rows: DataFrame, target_precision: float, seed: int) -> tuple[PipelineModel, float, float]:
     """Boosted trees on the undersampled training rows, thresholds on the validation rows."""
-    train = undersample(rows.where(F.col("split") == "train"), "label", 20, "txn_id", seed)
+    # Fitting reads these rows about ten times: choose them once.
+    chosen = undersample(rows.where(F.col("split") == "train"), "label", 20, "txn_id", seed).persist()
     # Trees draw rows by their place, so rows are put in places that depend on nothing but their keys.
-    train = train.repartition(train.count() // 500_000 + 1, "txn_id").sortWithinPartitions("txn_id")
+    train = chosen.repartition(chosen.count() // 500_000 + 1, "txn_id").sortWithinPartitions("txn_id")
     model = MD.fit(with_class_weight(train, "label", "weight"), "gbt", "weight")
-    val = MD.fraud_probability(model, rows.where(F.col("split") == "validation")).withColumn("_g", F.lit(1))
+    chosen.unpersist()
+    val = MD.fraud_probability(model, rows.where(F.col("split") == "validation")).select("label", "probability", F.lit(1).alias("_g"))
+    val = materialize(val, "validation-scores")  # the curve reads them several times
     curve = M.pr_curve(M.score_table(val, ["_g"], "probability", "label"), ["_g"])
     policy = M.threshold_for_precision(curve, ["_g"], target_precision).first()
     if policy is None:
